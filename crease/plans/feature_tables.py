@@ -141,3 +141,88 @@ def held_out_actuals(spark: SparkSession, root: str, year: int = 2022) -> DataFr
         spark, root, "batting_seasons", "bowling_seasons", "auction_sales",
         "name_aliases", "role_overrides")
     return held_out_actuals_of(build_prediction_rows(bat, bowl, sales, aliases, overrides, year))
+
+
+# ---- DuckDB statements -------------------------------------------------------------
+
+def _merged_sql(through: int) -> str:
+    from crease.plans.careers import batting_sql, bowling_sql
+    return f"""
+SELECT coalesce(bat.player, bowl.player) AS player,
+  coalesce(bat.number_of_not_outs, 0) AS number_of_not_outs,
+  coalesce(bat.tot_runs, 0) AS tot_runs, coalesce(bat.highest_score, 0) AS highest_score,
+  coalesce(bat.tot_balls_faced, 0) AS tot_balls_faced,
+  coalesce(bat.number_of_hundreds, 0) AS number_of_hundreds,
+  coalesce(bat.number_of_fifties, 0) AS number_of_fifties,
+  coalesce(bat.number_of_fours, 0) AS number_of_fours,
+  coalesce(bat.number_of_sixes, 0) AS number_of_sixes,
+  coalesce(bat.average, 0) AS batting_average,
+  coalesce(bat.strike_rate, 0) AS batting_strike_rate,
+  coalesce(CAST(bowl.number_of_overs AS DOUBLE), 0) AS number_of_overs,
+  coalesce(bowl.runs, 0) AS runs, coalesce(bowl.wickets, 0) AS wickets,
+  coalesce(bowl.number_of_four_fers, 0) AS number_of_four_fers,
+  coalesce(bowl.number_of_five_fers, 0) AS number_of_five_fers,
+  coalesce(bowl.max_number_of_wickets_per_match, 0) AS max_number_of_wickets_per_match,
+  coalesce(bowl.number_of_balls_bowled, 0) AS number_of_balls_bowled,
+  coalesce(bowl.average, 0) AS bowling_average,
+  coalesce(bowl.strike_rate, 0) AS bowling_strike_rate,
+  greatest(coalesce(bat.matches, 0), coalesce(bowl.matches, 0)) AS total_matches,
+  greatest(coalesce(bat.innings, 0), coalesce(bowl.innings, 0)) AS total_innings
+FROM ({batting_sql(through)}) bat FULL OUTER JOIN ({bowling_sql(through)}) bowl
+  ON bat.player = bowl.player
+"""
+
+
+_FEATURES_SQL = ", ".join(f"m.{c}" for c in FEATURE_COLUMNS[1:-1])
+
+
+def _training_sql() -> str:
+    from crease.plans.sales import LATEST_BY_NAME_SQL
+    return f"""
+SELECT lower(m.player) AS player, {_FEATURES_SQL}, s.role, s.amount, s.player_origin,
+       sha256(m.player) AS player_id
+FROM ({_merged_sql(2021)}) m JOIN ({LATEST_BY_NAME_SQL}) s ON lower(m.player) = s.name
+"""
+
+
+def _prediction_rows_sql() -> str:
+    from crease.plans.sales import SALES_2022_BY_NAME_SQL
+    return f"""
+WITH m AS ({_merged_sql(2022)}),
+     s AS ({SALES_2022_BY_NAME_SQL}),
+     a AS (SELECT lower(alias) AS name, min(lower(canonical)) AS canonical FROM name_aliases GROUP BY 1),
+     j AS (
+       SELECT m.*, coalesce(d.role, r.role) AS role,
+              coalesce(d.player_origin, r.player_origin) AS player_origin,
+              CAST(coalesce(d.amount, r.amount) AS DOUBLE) AS sale_amount,
+              CAST(coalesce(d.year, r.year) AS DOUBLE) AS sale_year
+       FROM m LEFT JOIN s d ON d.name = lower(m.player)
+       LEFT JOIN a ON a.name = lower(m.player)
+       LEFT JOIN s r ON r.name = a.canonical AND d.name IS NULL),
+     o AS (
+       SELECT j.* REPLACE (coalesce(o.role, j.role) AS role,
+                           coalesce(o.player_origin, j.player_origin) AS player_origin)
+       FROM j LEFT JOIN role_overrides o ON lower(o.player) = lower(j.player))
+SELECT * FROM o WHERE role IS NOT NULL
+"""
+
+
+def _prediction_sql() -> str:
+    feats = ", ".join(f"m.{c}" for c in FEATURE_COLUMNS[1:])
+    return f"""
+SELECT lower(m.player) AS player, {feats}, m.player_origin, sha256(m.player) AS player_id
+FROM ({_prediction_rows_sql()}) m
+"""
+
+
+def _held_out_sql() -> str:
+    return f"""
+SELECT sha256(player) AS player_id, lower(player) AS player, sale_amount AS amount,
+       sale_year AS year
+FROM ({_prediction_rows_sql()})
+"""
+
+
+TRAINING_TABLE_SQL = _training_sql()
+PREDICTION_TABLE_SQL = _prediction_sql()
+HELD_OUT_ACTUALS_SQL = _held_out_sql()
