@@ -96,6 +96,6 @@ def equal_width_bucket(x, lo: float, hi: float, bins: int) -> Column:
 
 def year_token(file_name) -> Column:
     """The third ``_``-separated token of a file name, up to its first ``.``, as an integer."""
-    token = F.element_at(F.split(_col(file_name), "_"), 3)
+    token = F.try_element_at(F.split(_col(file_name), "_"), F.lit(3))
     stem = F.substring_index(token, ".", 1)
     return F.when(stem.rlike(r"^-?[0-9]+$"), stem.try_cast("int"))
