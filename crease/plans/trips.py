@@ -248,3 +248,8 @@ h AS ({KTH_PICKUP_OCCURRENCES_SQL}),
 b AS (SELECT pickup_date, arg_min(zone, position) AS zone, min(position) AS position FROM h GROUP BY 1)
 SELECT d.pickup_date, coalesce(b.zone, -1) AS zone, b.position FROM d LEFT JOIN b USING (pickup_date)
 """
+
+HOURLY_PICKUP_COUNTS_SQL = """
+SELECT date_trunc('hour', tpep_pickup_datetime) AS window_start, PULocationID, count(*) AS n
+FROM trips GROUP BY 1, 2
+"""
