@@ -20,6 +20,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Heap for sessions this module starts in local mode (driver and executors share it).
+LOCAL_DRIVER_MEMORY = "16g"
+
 
 def build_session(master: str | None = None, app_name: str = "crease",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -27,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "crease",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
