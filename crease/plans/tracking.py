@@ -45,10 +45,14 @@ class RunStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
 
+    @staticmethod
+    def new_run_id() -> str:
+        return uuid.uuid4().hex
+
     def log_run(self, experiment: str, params: dict, metrics: dict | list, tags: dict,
-                artifact_uri: str | None = None) -> str:
+                artifact_uri: str | None = None, run_id: str | None = None) -> str:
         """Record one finished run; ``metrics`` is a dict or a list of (key, value, step)."""
-        run_id = uuid.uuid4().hex
+        run_id = run_id or self.new_run_id()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         artifact_uri = artifact_uri or f"{self.folder}/artifacts/{run_id}"
         as_list = lambda d: [(str(k), str(v)) for k, v in d.items()]
