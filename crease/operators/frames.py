@@ -1,0 +1,47 @@
+"""General frame operations used by the jobs: corrections, removals, backfills and
+stacking by column name."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def patch_rows(df: DataFrame, patches: DataFrame, key: str) -> DataFrame:
+    """Overwrite chosen cells of chosen rows from a corrections table keyed by ``key``.
+
+    A NULL in ``patches`` leaves the original value.  The corrections table holds one
+    row per key (enforced here), so the join cannot multiply rows.
+    """
+    fixes = patches.dropDuplicates([key])
+    cols = [c for c in patches.columns if c != key]
+    renamed = fixes.select(key, *[F.col(c).alias(f"_patch_{c}") for c in cols])
+    joined = df.join(renamed, key, "left")
+    return joined.select(*[F.coalesce(F.col(f"_patch_{c}"), F.col(c)).alias(c) if c in cols else F.col(c)
+                           for c in df.columns])
+
+
+def drop_rows(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Remove the rows whose ``key`` appears in ``keys``."""
+    return df.join(keys.select(key), key, "left_anti")
+
+
+def backfill(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """Fill derived columns only where they are still NULL (rows appended later)."""
+    return df.withColumns({c: F.coalesce(F.col(c), e) for c, e in exprs.items()})
+
+
+def concat_by_name(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name, keeping duplicates; absent columns become NULL."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def fill_zero(df: DataFrame) -> DataFrame:
+    """Replace missing numbers with 0."""
+    return df.na.fill(0)

@@ -39,9 +39,14 @@ def start_trip_ingest(spark: SparkSession, folder: str, sink: str, checkpoint: s
     return writer.start(sink)
 
 
+INGESTED_SCHEMA = ("tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+                   "PULocationID string, DOLocationID string, PU_DO string, trip_distance double, "
+                   "duration double, pickup_month string")
+
+
 def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
     """Committed rows of the ingest sink (the sink's log hides partial writes)."""
-    return spark.read.parquet(sink).select(*CLEAN_COLUMNS)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(sink).select(*CLEAN_COLUMNS)
 
 
 def start_pickup_counts(spark: SparkSession, folder: str, table: str, checkpoint: str,

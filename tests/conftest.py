@@ -6,7 +6,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from crease.session import build_session, ensure_shared_root  # noqa: E402
+from crease.session import build_session, ensure_shared_root
 
 
 @pytest.fixture(scope="session")
