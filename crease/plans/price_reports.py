@@ -43,6 +43,16 @@ def price_histogram_compare(spark, root, lo: float = 0.0, hi: float = 25.0, bins
     return ev.series_histogram(naive_price_report_of(spark, root), lo, hi, bins)
 
 
+def price_density_compare(spark, root, lo: float = 0.0, hi: float = 25.0, points: int = 101):
+    """Kernel density of actual and predicted 2022 prices in crore on a shared grid."""
+    report = naive_price_report_of(spark, root)
+    long = report.select(F.explode(F.array(
+        F.struct(F.lit("actual").alias("series"), (F.col("amount") / F.lit(1e7)).alias("x")),
+        F.struct(F.lit("predicted").alias("series"),
+                 (F.col("predicted_auction_amount") / F.lit(1e7)).alias("x")))).alias("p")).select("p.*")
+    return ev.density_curve(long, "x", lo, hi, points, by="series")
+
+
 def holdout_split(spark, root, fraction: float = 0.2, seed: int = 1):
     """Exact-size seeded train/validation split of the training table by player id."""
     return split_rows(ft.training_table(spark, root).select("player_id"), "player_id", fraction, seed)

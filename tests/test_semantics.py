@@ -178,3 +178,13 @@ def test_trip_duration_filter_bounds(spark):
     rows = [(base, base + dt.timedelta(seconds=s)) for s in (59, 60, 3600, 3630)]
     df = spark.createDataFrame(rows, "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz")
     assert sorted(r["duration"] for r in kept_trips(df).collect()) == [1.0, 60.0]
+
+
+def test_density_curve_matches_direct_kernel_sum(spark):
+    import math
+    xs = [0.5, 1.0, 1.0, 2.5, 4.0]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = evaluation.density_curve(df, "x", 0.0, 5.0, points=6, bandwidth=0.8).orderBy("x").collect()
+    for row in got:
+        want = sum(math.exp(-0.5 * ((row["x"] - v) / 0.8) ** 2) for v in xs) / (len(xs) * 0.8 * math.sqrt(2 * math.pi))
+        assert math.isclose(row["density"], want, rel_tol=1e-12)
