@@ -24,6 +24,17 @@ VALID_MONTH = (dt.datetime(2021, 2, 1), dt.datetime(2021, 3, 1))
 SEQUENCE_ORDER = [PICKUP, DROPOFF, "PULocationID", "DOLocationID", "trip_distance", "total_amount"]
 
 
+def standard_trip_columns(trips: DataFrame) -> DataFrame:
+    """Rename another fleet's timestamp columns (``lpep_pickup_datetime``, ...) to the
+    names the trip jobs use, so every job reads either kind of file."""
+    renames = {}
+    for c in trips.columns:
+        for suffix in ("_pickup_datetime", "_dropoff_datetime"):
+            if c.endswith(suffix) and c != f"tpep{suffix}":
+                renames[c] = f"tpep{suffix}"
+    return trips.withColumnsRenamed(renames) if renames else trips
+
+
 def duration() -> Column:
     return duration_minutes(PICKUP, DROPOFF)
 

@@ -52,20 +52,32 @@ class RunStore:
     def log_run(self, experiment: str, params: dict, metrics: dict | list, tags: dict,
                 artifact_uri: str | None = None, run_id: str | None = None) -> str:
         """Record one finished run; ``metrics`` is a dict or a list of (key, value, step)."""
-        run_id = run_id or self.new_run_id()
+        return self.log_runs(experiment, [(params, metrics, tags, artifact_uri, run_id)])[0]
+
+    def log_runs(self, experiment: str, records: list[tuple]) -> list[str]:
+        """Record several finished runs in one append per table.
+
+        Each record is ``(params, metrics, tags[, artifact_uri[, run_id]])``.  Appends
+        to one folder must not run concurrently, so callers fitting in parallel
+        collect their records and log them together.
+        """
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        artifact_uri = artifact_uri or f"{self.folder}/artifacts/{run_id}"
         as_list = lambda d: [(str(k), str(v)) for k, v in d.items()]
-        run = self.spark.createDataFrame(
-            [(run_id, experiment, "active", "FINISHED", now, now, artifact_uri,
-              as_list(params), as_list(tags))], RUN_SCHEMA)
-        run.write.mode("append").parquet(f"{self.folder}/runs")
-        rows = ([(run_id, k, float(v), 0, now) for k, v in metrics.items()]
-                if isinstance(metrics, dict) else
-                [(run_id, k, float(v), int(s), now) for k, v, s in metrics])
+        runs, rows, ids = [], [], []
+        for record in records:
+            params, metrics, tags = record[:3]
+            artifact_uri = record[3] if len(record) > 3 else None
+            run_id = (record[4] if len(record) > 4 else None) or self.new_run_id()
+            ids.append(run_id)
+            runs.append((run_id, experiment, "active", "FINISHED", now, now,
+                         artifact_uri or f"{self.folder}/artifacts/{run_id}", as_list(params), as_list(tags)))
+            rows += ([(run_id, k, float(v), 0, now) for k, v in metrics.items()]
+                     if isinstance(metrics, dict) else
+                     [(run_id, k, float(v), int(st), now) for k, v, st in metrics])
+        self.spark.createDataFrame(runs, RUN_SCHEMA).write.mode("append").parquet(f"{self.folder}/runs")
         if rows:
             self.spark.createDataFrame(rows, METRIC_SCHEMA).write.mode("append").parquet(f"{self.folder}/metrics")
-        return run_id
+        return ids
 
     def runs(self) -> DataFrame:
         return self.spark.read.schema(RUN_SCHEMA).parquet(f"{self.folder}/runs")

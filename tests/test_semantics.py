@@ -188,3 +188,13 @@ def test_density_curve_matches_direct_kernel_sum(spark):
     for row in got:
         want = sum(math.exp(-0.5 * ((row["x"] - v) / 0.8) ** 2) for v in xs) / (len(xs) * 0.8 * math.sqrt(2 * math.pi))
         assert math.isclose(row["density"], want, rel_tol=1e-12)
+
+
+def test_other_fleet_columns_are_renamed(spark):
+    from crease.operators.trips import clean_trips, standard_trip_columns
+    t = dt.datetime(2021, 1, 4, 9, 0)
+    df = spark.createDataFrame([(t, t + dt.timedelta(minutes=3), 4, 5, 1.2)],
+                               "lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "
+                               "PULocationID long, DOLocationID long, trip_distance double")
+    row = clean_trips(standard_trip_columns(df)).first()
+    assert row["PU_DO"] == "4_5" and row["duration"] == 3.0
