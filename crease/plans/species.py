@@ -28,7 +28,7 @@ def species_classifier(spark: SparkSession, root: str, output: str | None = None
     train = split.where(F.col("split") == "train")
     lr = LogisticRegression(family="multinomial", regParam=1.0 / (INVERSE_STRENGTH * max(n.get("train", 1), 1)),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            maxIter=200, tol=1e-8)
+                            maxIter=100, tol=1e-6)
     pipeline = Pipeline(stages=[StringIndexer(inputCol="species", outputCol="label"),
                                 VectorAssembler(inputCols=MEASUREMENTS, outputCol="features"), lr])
     model = pipeline.fit(train)

@@ -160,9 +160,28 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["page_id", "row_no", "headers", "cells", "width_ok"])
 
 
+def _ship_by_value() -> None:
+    """Serialize this module's parser with the task, so executors need not have the
+    package installed to run it."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def extract_tables(pages: DataFrame) -> DataFrame:
-    """One row per records-table row of every page: headers, cells and a width check."""
-    return pages.select("page_id", "html").mapInPandas(_extract_batches, EXTRACT_SCHEMA)
+    """One row per records-table row of every page: headers, cells and a width check.
+
+    Parsing is CPU-bound and a page table often arrives as a few large splits, so the
+    pages are spread over at least the cluster's default parallelism first.
+    """
+    _ship_by_value()
+    rows = pages.select("page_id", "html")
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+    return rows.mapInPandas(_extract_batches, EXTRACT_SCHEMA)
 
 
 # Column names of the typed records table, by page header.
