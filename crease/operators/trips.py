@@ -176,3 +176,10 @@ def first_trips(trips: DataFrame, n: int = 100_000) -> DataFrame:
     top = trips.select(*cols).orderBy(*cols).limit(n)
     # The window spans only the n rows the limit kept.
     return top.select(F.row_number().over(Window.orderBy(*cols)).cast("long").alias("position"), *cols)
+
+
+def speed_outliers(trips: DataFrame, max_mph: float = 100.0) -> DataFrame:
+    """Kept trips whose distance over duration implies more than ``max_mph`` miles per hour."""
+    rows = kept_trips(trips, PICKUP, DROPOFF, "PULocationID", "DOLocationID", "trip_distance")
+    mph = F.col("trip_distance") / (F.col("duration") / F.lit(60.0))
+    return rows.withColumn("mph", mph).where(F.col("mph") > F.lit(max_mph))

@@ -53,6 +53,17 @@ def price_density_compare(spark, root, lo: float = 0.0, hi: float = 25.0, points
     return ev.density_curve(long, "x", lo, hi, points, by="series")
 
 
+def naive_price_error_by_role(spark: SparkSession, root: str) -> DataFrame:
+    """Where the stand-in misses: count, mean and spread of its error and its hit rate
+    per role and origin of the scoring rows."""
+    report = naive_price_report_of(spark, root)
+    roles = _prediction(spark, root).select("player_id", "role", "player_origin")
+    return report.join(roles, "player_id").groupBy("role", "player_origin").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("difference").alias("mean_difference"),
+        F.stddev_samp("difference").alias("sd_difference"),
+        F.avg(F.col("prediction_result").cast("double")).alias("hit_rate"))
+
+
 def holdout_split(spark, root, fraction: float = 0.2, seed: int = 1):
     """Exact-size seeded train/validation split of the training table by player id."""
     return split_rows(ft.training_table(spark, root).select("player_id"), "player_id", fraction, seed)
@@ -107,3 +118,10 @@ SELECT series, CASE WHEN x < 0 THEN 0 WHEN x >= 25 THEN 51
                     ELSE CAST(floor((x - 0.0) / 25.0 * 50) AS INTEGER) + 1 END AS bucket, count(*) AS n
 FROM l GROUP BY 1, 2
 """
+
+NAIVE_PRICE_ERROR_BY_ROLE_SQL = f"""
+SELECT p.role, p.player_origin, count(*) AS n, avg(r.difference) AS mean_difference,
+       stddev_samp(r.difference) AS sd_difference, avg(CAST(r.prediction_result AS DOUBLE)) AS hit_rate
+FROM ({NAIVE_PRICE_REPORT_SQL}) r JOIN ({ft.PREDICTION_TABLE_SQL}) p ON p.player_id = r.player_id
+GROUP BY p.role, p.player_origin
+"""

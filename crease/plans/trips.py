@@ -84,6 +84,12 @@ def trip_quarantine(spark: SparkSession, root: str, quarantine: str | None = Non
     return failing
 
 
+def trip_speed_outliers(spark, root, max_mph: float = 100.0):
+    """Kept trips with an impossible implied speed: the distances that flatten a
+    duration-on-distance fit."""
+    return ops.speed_outliers(_trips(spark, root), max_mph)
+
+
 def location_feature_matrix(spark, root):
     return ops.location_features(_trips(spark, root))
 
@@ -253,3 +259,9 @@ HOURLY_PICKUP_COUNTS_SQL = """
 SELECT date_trunc('hour', tpep_pickup_datetime) AS window_start, PULocationID, count(*) AS n
 FROM trips GROUP BY 1, 2
 """
+
+TRIP_SPEED_OUTLIERS_SQL = f"""
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, trip_distance,
+       {_DUR} AS duration, trip_distance / (({_DUR}) / 60.0) AS mph
+FROM trips WHERE {_KEPT} AND trip_distance / (({_DUR}) / 60.0) > 100.0
+"""
