@@ -88,7 +88,7 @@ def held_out_actuals_of(prediction_rows: DataFrame) -> DataFrame:
 
 
 def write_feature_csv(table: DataFrame, folder: str, kind: str, year: int,
-                      mode: str = "overwrite") -> str:
+                      mode: str = "errorifexists") -> str:
     """Write a feature table as headed CSV named ``<kind>_data_<year>.csv``."""
     path = f"{folder.rstrip('/')}/{kind}_data_{year}.csv"
     (table.write.mode(mode).option("header", True).option("quote", '"')
@@ -97,7 +97,7 @@ def write_feature_csv(table: DataFrame, folder: str, kind: str, year: int,
     return path
 
 
-def write_player_ids(table: DataFrame, folder: str, mode: str = "overwrite") -> str:
+def write_player_ids(table: DataFrame, folder: str, mode: str = "errorifexists") -> str:
     """Keep the name-to-id table next to the feature tables."""
     path = f"{folder.rstrip('/')}/player_ids.parquet"
     table.select("player", "player_id").write.mode(mode).parquet(path)

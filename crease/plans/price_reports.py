@@ -73,7 +73,7 @@ def price_feature_vectors(spark: SparkSession, root: str, output: str | None = N
     """The scoring rows encoded with the vocabulary learned from the training table."""
     vocabulary, encoder = fit_encoder(ft.training_table(spark, root))
     if output:
-        encoder.write().overwrite().save(output)
+        encoder.write().save(output)
     return feature_arrays(_prediction(spark, root), encoder)
 
 

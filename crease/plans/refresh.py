@@ -2,14 +2,18 @@
 rebuild careers.
 
 The history is a Parquet table partitioned by ``season`` below a folder the caller
-owns.  A batch replaces its own season partition (dynamic partition overwrite) with
-the union of the rows already there and the batch, deduplicated, so running the
-same batch twice, or again after a stop part-way through, leaves the history
-unchanged.  The other seasons are never rewritten.
+owns.  A batch appends only the rows its season does not hold yet (a null-safe
+anti-join on every column against that season's partition), so running the same
+batch twice, or again after a stop part-way through, adds nothing the second time
+and never removes stored data.  Each refresh writes the career tables as a new
+version folder; readers take the newest.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,38 +30,45 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_season(spark: SparkSession, history_path: str, batch: DataFrame, season: int) -> None:
-    """Idempotently add ``batch`` (rows of ``season``) to the history at ``history_path``."""
-    batch = batch.where(F.col("season") == F.lit(season))
-    columns = batch.columns
+    """Add the rows of ``batch`` (season ``season``) that the history lacks."""
+    batch = batch.where(F.col("season") == F.lit(season)).distinct()
     if _exists(spark, history_path):
-        current = spark.read.parquet(history_path).where(F.col("season") == F.lit(season)).select(*columns)
-        # Read the partition fully before overwriting it: checkpoint to the shared folder.
-        merged = current.unionByName(batch).dropDuplicates().checkpoint(eager=True)
-    else:
-        merged = batch.dropDuplicates()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("season").parquet(history_path))
+        stored = (spark.read.parquet(history_path).where(F.col("season") == F.lit(season))
+                  .select(*batch.columns))
+        same = reduce(lambda a, b: a & b, [batch[c].eqNullSafe(stored[c]) for c in batch.columns])
+        # Materialize the new rows before appending to the folder they were compared with.
+        batch = batch.join(stored, same, "left_anti").checkpoint(eager=True)
+    batch.write.mode("append").partitionBy("season").parquet(history_path)
 
 
 def seed_history(spark: SparkSession, history_path: str, seasons: DataFrame, before: int) -> None:
-    """Create the history from all rows with a season before ``before`` (idempotent)."""
-    (seasons.where(F.col("season") < F.lit(before)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(history_path))
+    """Create the history from all rows with a season before ``before``; an existing
+    history is left as it is."""
+    (seasons.where(F.col("season") < F.lit(before)).write.mode("ignore")
+     .partitionBy("season").parquet(history_path))
+
+
+def latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest ``version=<stamp>`` of a versioned table folder."""
+    table = spark.read.parquet(folder)
+    newest = table.agg(F.max("version")).first()[0]
+    return table.where(F.col("version") == F.lit(newest)).drop("version")
 
 
 def refresh_careers(spark: SparkSession, folder: str, batting: DataFrame, bowling: DataFrame,
                     season: int) -> DataFrame:
-    """Append ``season`` to both histories under ``folder`` and rewrite both career tables.
+    """Append ``season`` to both histories under ``folder`` and write new career versions.
 
-    Returns the refreshed bowling careers (read back from the written table).
+    Returns the refreshed bowling careers (read back from the version just written).
     """
     for name, rows in (("batting", batting), ("bowling", bowling)):
         append_season(spark, f"{folder}/{name}_history", rows, season)
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     bat_hist = spark.read.parquet(f"{folder}/batting_history")
     bowl_hist = spark.read.parquet(f"{folder}/bowling_history")
-    write_sorted_by_player(batting_careers(bat_hist, season), f"{folder}/batting_careers")
-    write_sorted_by_player(bowling_careers(bowl_hist, season), f"{folder}/bowling_careers")
-    return spark.read.parquet(f"{folder}/bowling_careers")
+    write_sorted_by_player(batting_careers(bat_hist, season), f"{folder}/batting_careers/version={stamp}")
+    write_sorted_by_player(bowling_careers(bowl_hist, season), f"{folder}/bowling_careers/version={stamp}")
+    return spark.read.parquet(f"{folder}/bowling_careers/version={stamp}")
 
 
 def career_incremental_refresh(spark: SparkSession, root: str, season: int = 2022,

@@ -19,7 +19,7 @@ def latest_auctions(spark: SparkSession, root: str, output: str | None = None) -
     """Each player's most recent sale outside 2022; written when ``output`` is set."""
     latest = ops.latest_sales(read_table(spark, root, "auction_sales"))
     if output:
-        latest.write.mode("overwrite").parquet(output)
+        latest.write.mode("errorifexists").parquet(output)
     return latest
 
 

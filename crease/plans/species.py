@@ -32,7 +32,7 @@ def species_classifier(spark: SparkSession, root: str, output: str | None = None
     pipeline = Pipeline(stages=[StringIndexer(inputCol="species", outputCol="label"),
                                 VectorAssembler(inputCols=MEASUREMENTS, outputCol="features"), lr])
     model = pipeline.fit(train)
-    model.write().overwrite().save(output or fresh_path(spark, "models", "species"))
+    model.write().save(output or fresh_path(spark, "models", "species"))
     scored = model.transform(split).withColumn("hit", (F.col("prediction") == F.col("label")).cast("double"))
     acc = {r["split"]: r["a"] for r in scored.groupBy("split").agg(F.avg("hit").alias("a")).collect()}
     split.unpersist()

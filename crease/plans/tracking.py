@@ -92,7 +92,7 @@ class RunStore:
         """Write a new snapshot of the version table; returns its path."""
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         path = f"{self.folder}/model_versions/snapshot={stamp}"
-        versions.select(*VERSION_COLUMNS).write.mode("overwrite").parquet(path)
+        versions.select(*VERSION_COLUMNS).write.mode("errorifexists").parquet(path)
         return path
 
     def register(self, versions: DataFrame, runs: DataFrame, name: str, run_id: str) -> DataFrame:

@@ -30,7 +30,7 @@ def trip_ingest(spark: SparkSession, root: str, source: str | None = None,
     return cleaned
 
 
-def write_clean_trips(cleaned: DataFrame, output: str, mode: str = "overwrite") -> None:
+def write_clean_trips(cleaned: DataFrame, output: str, mode: str = "errorifexists") -> None:
     (cleaned.withColumn("pickup_month", F.date_format(ops.PICKUP, "yyyy-MM"))
      .write.mode(mode).partitionBy("pickup_month").parquet(output))
 
@@ -77,7 +77,7 @@ def trip_quarantine(spark: SparkSession, root: str, quarantine: str | None = Non
     trips = _trips(spark, root)
     failing = ops.quarantined_trips(trips)
     if quarantine:
-        failing.write.mode("overwrite").parquet(quarantine)
+        failing.write.mode("errorifexists").parquet(quarantine)
     if cleaned:
         passing = trips.where(ops.quarantine_reason().isNull())
         write_clean_trips(ops.clean_trips(passing), cleaned)

@@ -1,8 +1,9 @@
 """Idempotent upserts from ``foreachBatch`` without a transactional table format.
 
-Each micro-batch writes its rows to ``<table>/batch_id=<n>`` with overwrite, so a
-replayed batch (after a failure between write and commit) replaces its own output.
-Readers keep, per key, the row from the greatest batch id.  ``compact`` folds the
+Each micro-batch writes its rows to a new folder ``<table>/batch_id=<n>/attempt=<id>``;
+nothing is ever replaced.  A batch replayed after a failure (same id, same rows)
+adds a second attempt with the same values.  Readers keep, per key, the row from
+the greatest batch id, so repeated attempts change nothing.  ``compact`` folds the
 log into one snapshot when it grows long.
 """
 
@@ -15,14 +16,16 @@ from crease.operators.ranking import desc, first_by
 
 
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    import uuid
+
+    rows.write.mode("errorifexists").parquet(f"{table}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def read_latest(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     log = spark.read.parquet(table)
-    others = [c for c in log.columns if c not in keys and c != "batch_id"]
+    others = [c for c in log.columns if c not in keys and c not in ("batch_id", "attempt")]
     return first_by(log, keys, [desc("batch_id")], others)
 
 
 def compact(spark: SparkSession, table: str, keys: list[str], into: str) -> None:
-    read_latest(spark, table, keys).write.mode("overwrite").parquet(into)
+    read_latest(spark, table, keys).write.mode("errorifexists").parquet(into)
