@@ -52,3 +52,39 @@ def test_pickup_counts_take_late_rows(spark, workdir):
     st.start_pickup_counts(spark, src, table, ck, glob="*.parquet").awaitTermination()
     got = {(r["window_start"], r["n"]) for r in st.read_pickup_counts(spark, table).collect()}
     assert got == {(dt.datetime(2021, 1, 3, 8), 2), (dt.datetime(2021, 1, 3, 13), 1)}
+
+
+def test_metric_alerts_follow_the_latest_value_once(spark, workdir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from crease.streaming import alerts
+
+    src = os.path.join(workdir, "metrics")
+    os.makedirs(src)
+    work = os.path.join(workdir, "alerts")
+    runs = spark.createDataFrame(
+        [("a", "auction-price-scoring", "active"), ("b", "auction-price-scoring", "active"),
+         ("c", "auction-price-training", "active")],
+        "run_id string, experiment_name string, lifecycle_stage string")
+    t = dt.datetime(2023, 5, 1, 12, 0)
+
+    def write(name, rows):
+        cols = list(zip(*rows))
+        table = pa.table([pa.array(cols[0]), pa.array(cols[1]), pa.array(cols[2], pa.float64()),
+                          pa.array(cols[3], pa.int64()), pa.array(cols[4], pa.timestamp("us"))],
+                         names=["run_id", "key", "value", "step", "logged_at"])
+        pq.write_table(table, os.path.join(src, f"{name}.parquet"))
+
+    write("one", [("a", "hit_rate", 0.30, 0, t), ("b", "hit_rate", 0.90, 0, t), ("c", "hit_rate", 0.1, 0, t)])
+    alerts.start_metric_alerts(spark, src, runs, work).awaitTermination()
+    assert {r["run_id"] for r in alerts.current_alerts(spark, work).collect()} == {"a"}
+    # Late rows: b drops at a later step, a repeats its value, and an older a row arrives.
+    write("two", [("b", "hit_rate", 0.20, 1, t), ("a", "hit_rate", 0.30, 0, t),
+                  ("a", "hit_rate", 0.95, 0, t - dt.timedelta(days=1))])
+    alerts.start_metric_alerts(spark, src, runs, work).awaitTermination()
+    alerts.start_metric_alerts(spark, src, runs, work).awaitTermination()  # restart, nothing new
+    final = {r["run_id"]: r["hit_rate"] for r in alerts.current_alerts(spark, work).collect()}
+    assert final == {"a": 0.30, "b": 0.20}
+    delivered = [r["run_id"] for r in spark.read.parquet(os.path.join(work, "alerts")).collect()]
+    assert sorted(delivered) == ["a", "b"]
