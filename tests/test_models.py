@@ -90,3 +90,18 @@ def test_species_classifier_is_accurate(spark, data_dir, workdir):
     out = species.species_classifier(spark, os.path.join(data_dir, "sf0.01"), output=os.path.join(workdir, "m")).first()
     assert out["valid_accuracy"] >= 0.85
     assert out["n_valid"] == math.ceil(0.2 * (out["n_train"] + out["n_valid"]))
+
+
+def test_train_from_yearly_files_promotes(spark, workdir):
+    from crease.plans.feature_tables import write_feature_csv
+
+    table = _planted_table(spark)
+    folder = os.path.join(workdir, "features")
+    write_feature_csv(table, folder, "training", 2021)
+    write_feature_csv(table.limit(5), folder, "training", 2019)  # an older file the reader must skip
+    result = price_model.train_from_files(spark, folder, os.path.join(workdir, "store"), from_year=2021)
+    assert result["n_train"] + result["n_valid"] == 240
+    prod = result["registry"].where("current_stage = 'Production'").collect()
+    assert [r["run_id"] for r in prod] == [result["run_id"]]
+    model = PipelineModel.load(prod[0]["source"])
+    assert model.transform(table.limit(3)).count() == 3
