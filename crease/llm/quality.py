@@ -29,7 +29,7 @@ MAX_REPEATED_PERCENT = 50
 KEEP_PROBABILITY = 0.5
 # Labelled rows the classifier is fitted to at most, chosen by a hash of their id;
 # one in four of them calibrates the probabilities.
-TRAINING_ROWS = 3000
+TRAINING_ROWS = 2000
 # Hash buckets of three-byte sequences, and as many again for words.
 BUCKET_BITS = 12
 BUCKETS = 1 << BUCKET_BITS
@@ -118,14 +118,13 @@ class QualityModel:
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int) -> tuple[np.ndarray, float]:
     """Logistic regression by accelerated gradient steps; returns weights and intercept."""
-    x = np.column_stack([x, np.ones(len(x), dtype=x.dtype)])
-    rate = 4 / max(1e-9, float((x * x).sum(axis=1).max()))
-    w = ahead = np.zeros(x.shape[1], dtype=x.dtype)
-    ridge = np.append(np.full(len(w) - 1, penalty), 0)
+    rate = 4 / (1 + float(np.einsum("ij,ij->i", x, x).max()))
+    w = ahead = np.zeros(x.shape[1] + 1, dtype=np.float32)
     for step in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
-        new = ahead - rate * (x.T @ (p - y) / len(y) + ridge * ahead)
-        ahead, w = new + step / (step + 3) * (new - w), new
+        error = (1 / (1 + np.exp(-np.clip(x @ ahead[:-1] + ahead[-1], -30, 30))) - y).astype(np.float32) / len(y)
+        slope = np.append(error @ x + penalty * ahead[:-1], error.sum())
+        new = (ahead - rate * slope).astype(np.float32)
+        ahead, w = new + np.float32(step / (step + 3)) * (new - w), new
     return w[:-1], float(w[-1])
 
 
@@ -137,12 +136,14 @@ def fit_quality(rows: list, penalty: float = 1e-7, steps: int = 400) -> QualityM
         return None
     x = np.zeros((len(rows), 2 * BUCKETS), dtype=np.float32)
     for i, row in enumerate(rows):
-        x[i, row.places] = row.shares
-    centre = x[~held].mean(axis=0)
-    spread = np.sqrt(x[~held].var(axis=0) + 1e-7)
-    w, b = _logistic((x[~held] - centre) / spread / np.sqrt(x.shape[1]), good[~held], penalty, steps)
-    weights = w / spread / np.sqrt(x.shape[1])
-    scores = x @ weights
+        x[i, np.frombuffer(row.places, np.uint16)] = np.frombuffer(row.shares, np.float32)
+    spread = np.sqrt((x.var(axis=0) + 1e-7) * x.shape[1])
+    centre = x.mean(axis=0)
+    x -= centre
+    x /= spread
+    w, _ = _logistic(x[~held], good[~held], penalty, steps)
+    weights = w / spread
+    scores = x @ w + float(centre @ weights)
     scale = scores[held].std() + 1e-9
     slope, offset = _logistic((scores[held, None] - scores[held].mean()) / scale, good[held], 1e-2, 500)
     slope = float(slope[0] / scale)
@@ -167,10 +168,11 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         for batch in batches:
             found = [features(t.encode()) for t in batch["_text"]]
             yield pd.DataFrame({"id": batch["id"], "good": batch["good"].astype("int32"),
-                                "places": [p for p, _ in found], "shares": [v for _, v in found]})
+                                "places": [p.astype(np.uint16).tobytes() for p, _ in found],
+                                "shares": [v.astype(np.float32).tobytes() for _, v in found]})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = labelled.mapInPandas(extract, f"id {kind}, good int, places array<int>, shares array<float>").collect()
+    rows = labelled.mapInPandas(extract, f"id {kind}, good int, places binary, shares binary").collect()
     return fit_quality(sorted(rows, key=lambda r: crc32(str(r.id).encode())))
 
 
