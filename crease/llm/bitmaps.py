@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 ROW_WORDS = 1024
 
 
-def bitmap(positions: DataFrame, column: str, bits: int) -> Column:
-    """A bitmap of ``bits`` bits with those at the (non-negative) ``positions`` set."""
+def bitmap(positions: DataFrame, column: str, bits: int, stored: bool = False) -> Column:
+    """A bitmap of ``bits`` bits with those at the (non-negative) ``positions`` set.
+
+    ``stored`` writes it to the checkpoint folder, for expressions that use it often.
+    """
     words = -(-bits // 64)
     found = positions.select(
         F.shiftright(column, 6).alias("word"),
@@ -24,7 +27,8 @@ def bitmap(positions: DataFrame, column: str, bits: int) -> Column:
     filled = found.union(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     rows = (filled.groupBy(F.floor(F.col("word") / ROW_WORDS).alias("row"))
             .agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).getField("bits").alias("words")))
-    return rows.agg(F.sort_array(F.collect_list(F.struct("row", "words"))).getField("words")).scalar()
+    whole = rows.agg(F.sort_array(F.collect_list(F.struct("row", "words"))).getField("words").alias("words"))
+    return (whole.checkpoint() if stored else whole).scalar()
 
 
 def has_bit(words: Column, position: Column) -> Column:
