@@ -1,8 +1,8 @@
 """Fixed-size bitmaps as SQL values.
 
-A bitmap is an array of arrays of 64-bit words, built by aggregation and read
-through a scalar subquery, so testing a bit is an ordinary expression: no join and
-no Python.  Its size is fixed by its number of bits, whatever the data.
+A bitmap is an array of binary rows, built by aggregation and read through a scalar
+subquery, so testing a bit is an ordinary expression: no join and no Python.  Its size
+is fixed by its number of bits, whatever the data.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROW_WORDS = 1024
+# Bits that one call of bitmap_construct_agg covers.
+ROW_BITS = 32768
 
 
 def bitmap(positions: DataFrame, column: str, bits: int, stored: bool = False) -> Column:
@@ -18,21 +19,17 @@ def bitmap(positions: DataFrame, column: str, bits: int, stored: bool = False) -
 
     ``stored`` writes it to the checkpoint folder, for expressions that use it often.
     """
-    words = -(-bits // 64)
-    found = positions.select(
-        F.shiftright(column, 6).alias("word"),
-        F.expr(f"shiftleft(1L, cast(`{column}` & 63 AS INT))").alias("bits"))
-    empty = positions.sparkSession.range(0, words, 1, 4).select(
-        F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
-    filled = found.union(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    rows = (filled.groupBy(F.floor(F.col("word") / ROW_WORDS).alias("row"))
-            .agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).getField("bits").alias("words")))
-    whole = rows.agg(F.sort_array(F.collect_list(F.struct("row", "words"))).getField("words").alias("words"))
+    found = positions.select(F.floor(F.col(column) / ROW_BITS).alias("row"), (F.col(column) % ROW_BITS).alias("bit"))
+    # Every row exists, if only with no bit set.
+    empty = positions.sparkSession.range(0, -(-bits // ROW_BITS), 1, 1).select(
+        F.col("id").alias("row"), F.lit(None).cast("long").alias("bit"))
+    rows = found.union(empty).groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    whole = rows.agg(F.sort_array(F.collect_list(F.struct("row", "bits"))).getField("bits").alias("bits"))
     return (whole.checkpoint() if stored else whole).scalar()
 
 
-def has_bit(words: Column, position: Column) -> Column:
+def has_bit(rows: Column, position: Column) -> Column:
     """Whether the bit at ``position`` is set."""
-    word = F.shiftright(position, 6)
-    value = F.get(F.get(words, F.floor(word / ROW_WORDS).cast("int")), F.pmod(word, F.lit(ROW_WORDS)).cast("int"))
-    return F.getbit(value, F.pmod(position, F.lit(64)).cast("int")) == 1
+    row = F.get(rows, F.floor(position / ROW_BITS).cast("int"))
+    byte = F.substring(row, F.floor(position % ROW_BITS / 8).cast("int") + 1, F.lit(1))
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (position % 8).cast("int")) == 1

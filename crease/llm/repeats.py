@@ -45,7 +45,9 @@ _MASK = (1 << 64) - 1
 
 
 def _powers(n: int, base: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(n - 1, base, dtype=np.uint64)]).astype(np.uint64), dtype=np.uint64)
+    factors = np.full(n, base, dtype=np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
 
 
 class Segmenter:
