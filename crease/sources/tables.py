@@ -79,6 +79,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def watched_path(root: str, name: str) -> str:
+    """The table's path as a pattern: a stream can then watch a table stored as one file too."""
+    return f"{root.rstrip('/')}/{{{name}}}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(table_path(root, name))

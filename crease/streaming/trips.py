@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crease.operators import trips as ops
 from crease.session import fresh_path
-from crease.sources.tables import TRIP_SCHEMA
+from crease.sources.tables import TRIP_SCHEMA, watched_path
 from crease.streaming import upsert
 
 CLEAN_COLUMNS = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
@@ -81,11 +81,11 @@ def _run_twice(start) -> None:
 def streaming_trip_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Ingest the trip table as a stream, stop, resume from the checkpoint, return the table."""
     work = folder or fresh_path(spark, "streaming", "trip_ingest")
-    _run_twice(lambda: start_trip_ingest(spark, root, f"{work}/table", f"{work}/checkpoint", glob="trips.parquet"))
+    _run_twice(lambda: start_trip_ingest(spark, watched_path(root, "trips"), f"{work}/table", f"{work}/checkpoint"))
     return read_ingested(spark, f"{work}/table")
 
 
 def streaming_pickup_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     work = folder or fresh_path(spark, "streaming", "pickup_counts")
-    _run_twice(lambda: start_pickup_counts(spark, root, f"{work}/table", f"{work}/checkpoint", glob="trips.parquet"))
+    _run_twice(lambda: start_pickup_counts(spark, watched_path(root, "trips"), f"{work}/table", f"{work}/checkpoint"))
     return read_pickup_counts(spark, f"{work}/table")

@@ -88,3 +88,29 @@ def test_metric_alerts_follow_the_latest_value_once(spark, workdir):
     assert final == {"a": 0.30, "b": 0.20}
     delivered = [r["run_id"] for r in spark.read.parquet(os.path.join(work, "alerts")).collect()]
     assert sorted(delivered) == ["a", "b"]
+
+
+def test_streams_read_tables_stored_as_one_file_or_several(spark, data_dir, workdir):
+    from crease.plans import trips as batch
+    from crease.streaming import alerts
+
+    single = os.path.join(data_dir, "sf0.001")
+    for name in ("trips", "run_metrics", "tracking_runs"):
+        spark.read.parquet(f"{single}/{name}.parquet").repartition(3).write.parquet(f"{workdir}/{name}.parquet")
+    expected = batch.trip_ingest(spark, single).count()
+    assert expected > 0
+    for root in (single, workdir):
+        assert st.streaming_trip_ingest(spark, root).count() == expected
+        counted = st.streaming_pickup_counts(spark, root).groupBy().sum("n").first()[0]
+        assert counted == spark.read.parquet(f"{single}/trips.parquet").count()
+    found = [sorted(r["run_id"] for r in alerts.streaming_metric_alerts(spark, root).collect()) for root in (single, workdir)]
+    assert found[0] and found[0] == found[1]
+
+
+def test_replayed_alert_batch_delivers_nothing_twice(spark, workdir):
+    from crease.streaming import alerts
+
+    low = spark.createDataFrame([("a", 0.1), ("b", 0.9)], "run_id string, hit_rate double")
+    for _ in range(2):
+        alerts.deliver_alerts(low, 0, workdir, 0.4)
+    assert [r["run_id"] for r in spark.read.parquet(f"{workdir}/alerts").collect()] == ["a"]
