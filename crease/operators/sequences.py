@@ -35,9 +35,17 @@ def with_positions(df: DataFrame, order: list[str], position: str = "position",
             .drop("_pid", "_local", "_offset"))
 
 
+def _limit_groups(df: DataFrame, k: int) -> None:
+    """Let Spark cut groups to ``k`` rows before the shuffle; it does so up to a set number only."""
+    conf, name = df.sparkSession.conf, "spark.sql.optimizer.windowGroupLimitThreshold"
+    if int(conf.get(name)) < k:
+        conf.set(name, k)
+
+
 def first_k_positions(df: DataFrame, key: str, position: str, k: int) -> DataFrame:
     """Per ``key``: ``n`` occurrences and the ascending positions of the first ``k``,
     for keys occurring at least ``k`` times."""
+    _limit_groups(df, k)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
     rn = F.row_number().over(Window.partitionBy(key).orderBy(position))
     firsts = (df.select(key, position).withColumn("_rn", rn).where(F.col("_rn") <= k)
@@ -47,6 +55,7 @@ def first_k_positions(df: DataFrame, key: str, position: str, k: int) -> DataFra
 
 def kth_occurrences(df: DataFrame, by: list[str], value: str, position: str, k: int) -> DataFrame:
     """Every ``value`` within each ``by`` group at the position of its k-th occurrence."""
+    _limit_groups(df, k)
     rn = F.row_number().over(Window.partitionBy(*by, value).orderBy(position))
     return (df.select(*by, value, position).withColumn("_rn", rn)
             .where(F.col("_rn") <= k).where(F.col("_rn") == k).drop("_rn"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.scalars import duration_minutes, equal_width_bucket, route_key
+from crease.operators.sequences import with_positions
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -171,11 +172,18 @@ def location_features(trips: DataFrame) -> DataFrame:
 
 
 def first_trips(trips: DataFrame, n: int = 100_000) -> DataFrame:
-    """The first ``n`` trips in pickup order, numbered from 1 (a top-n, not a full sort)."""
+    """The first ``n`` trips in pickup order, numbered from 1.
+
+    Trips are counted per hour to find the hour in which the total reaches ``n``; only
+    those up to it are sorted, spread over many tasks.
+    """
     cols = SEQUENCE_ORDER
-    top = trips.select(*cols).orderBy(*cols).limit(n)
-    # The window spans only the n rows the limit kept.
-    return top.select(F.row_number().over(Window.orderBy(*cols)).cast("long").alias("position"), *cols)
+    hour = F.date_trunc("hour", F.col(cols[0]))
+    hours = trips.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
+    before = hours.withColumn("upto", F.sum("trips").over(Window.orderBy("hour")))  # one row per hour
+    last = before.where(F.col("upto") >= n).agg(F.min("hour")).first()[0]
+    rows = trips if last is None else trips.where(F.col(cols[0]).isNull() | (hour <= F.lit(last)))
+    return with_positions(rows.select(*cols), cols).where(F.col("position") <= n).select("position", *cols)
 
 
 def speed_outliers(trips: DataFrame, max_mph: float = 100.0) -> DataFrame:

@@ -10,11 +10,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.operators import registry as ops
+from crease.session import fresh_path
 from crease.sources.tables import read_table
 
 PRICE_MODEL_PREFIX = "auction-price-model"
@@ -95,23 +97,38 @@ class RunStore:
         versions.select(*VERSION_COLUMNS).write.mode("errorifexists").parquet(path)
         return path
 
+    def versions(self) -> DataFrame | None:
+        """The newest snapshot of the version table, or None before the first one."""
+        try:
+            stored = self.spark.read.option("recursiveFileLookup", True).parquet(f"{self.folder}/model_versions")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        newest = stored.select(F.max(F.regexp_extract("_metadata.file_path", r"snapshot=([^/]+)", 1))).first()[0]
+        return self.spark.read.parquet(f"{self.folder}/model_versions/snapshot={newest}")
+
     def register(self, versions: DataFrame, runs: DataFrame, name: str, run_id: str) -> DataFrame:
         """Register ``run_id`` under ``name`` as Production and persist the new snapshot.
 
-        Returns the snapshot just written (all names).
+        Continues from the store's newest snapshot; ``versions`` only starts a store that
+        has none.  Only versions whose stage changes get a new time and note.  An unknown
+        run is an error and writes nothing.  Returns the snapshot just written (all names).
         """
+        if not runs.where(F.col("run_id") == F.lit(run_id)).limit(1).count():
+            raise LookupError(f"unknown run {run_id!r}")
+        stored = self.versions()
+        old = (versions if stored is None else stored).select(*VERSION_COLUMNS)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        time = F.lit(now).cast("timestamp_ntz")
         note = F.lit(f"Promoted to {ops.PRODUCTION} on {now:%Y-%m-%d}")
-        changed = ops.promote(versions, runs, name, run_id, note)
-        stamped = changed.select(
-            "name", "version", "run_id", "current_stage",
-            F.lit(now).cast("timestamp_ntz").alias("last_updated_time"), "source", "description")
-        old = versions.select(*VERSION_COLUMNS)
-        kept = old.where(F.col("name") != F.lit(name))
-        created = old.select("name", "version", "creation_time")
-        updated = (stamped.join(created, ["name", "version"], "left")
-                   .withColumn("creation_time", F.coalesce("creation_time", F.lit(now).cast("timestamp_ntz"))))
-        path = self.save_versions(kept.unionByName(updated.select(*VERSION_COLUMNS)))
+        before = old.select("name", "version", F.col("current_stage").alias("stage"), "creation_time", "last_updated_time")
+        changed = (ops.promote(old, runs, name, run_id, note).join(before, ["name", "version"], "left")
+                   .withColumn("last_updated_time", F.when(F.col("stage").eqNullSafe(F.col("current_stage")),
+                                                           F.col("last_updated_time")).otherwise(time))
+                   .withColumn("creation_time", F.when(F.col("stage").isNull() & F.col("creation_time").isNull(), time)
+                               .otherwise(F.col("creation_time"))))
+        path = self.save_versions(old.where(~F.col("name").eqNullSafe(F.lit(name))).unionByName(changed.select(*VERSION_COLUMNS)))
         return self.spark.read.parquet(path)
 
 
@@ -169,18 +186,19 @@ def model_promotion(spark: SparkSession, root: str, name: str | None = None,
     """Versions of ``name`` after promoting ``run_id`` to Production.
 
     Defaults: the registered price-model name and the latest finished training run.
-    With ``store``, the new snapshot (with a dated description) is persisted; an
-    unknown run is rejected without writing.
+    The new snapshot (with a dated description) is stored in ``store``, a new folder if
+    not given; an unknown run is rejected without writing.
     """
     versions = read_table(spark, root, "model_versions")
     runs = read_table(spark, root, "tracking_runs")
     name = name or price_model_name(versions)
     run_id = run_id or latest_training_run(runs)
     known = run_id is not None and runs.where(F.col("run_id") == F.lit(run_id)).limit(1).count() == 1
-    if store and known:
-        RunStore(spark, store).register(versions, runs, name, run_id)
-    return ops.promote(versions, runs, name, run_id or "").select(
-        "name", "version", "run_id", "current_stage", "source")
+    columns = ["name", "version", "run_id", "current_stage", "source"]
+    if not known:
+        return versions.where("false").select(*columns)
+    registry = RunStore(spark, store or fresh_path(spark, "tracking"))
+    return registry.register(versions, runs, name, run_id).where(F.col("name") == F.lit(name)).select(*columns)
 
 
 # ---- DuckDB statements -------------------------------------------------------------

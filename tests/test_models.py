@@ -105,3 +105,28 @@ def test_train_from_yearly_files_promotes(spark, workdir):
     assert [r["run_id"] for r in prod] == [result["run_id"]]
     model = PipelineModel.load(prod[0]["source"])
     assert model.transform(table.limit(3)).count() == 3
+
+
+def test_registry_remembers_and_scoring_loads_the_stored_model(spark, data_dir, workdir):
+    import pytest
+
+    from crease.plans.tracking import RunStore
+
+    root, store = os.path.join(data_dir, "sf0.001"), os.path.join(workdir, "registry")
+    given = spark.read.parquet(f"{root}/model_versions.parquet")
+    before = {(r["name"], r["version"]): (r["current_stage"], r["last_updated_time"]) for r in given.collect()}
+    runs = [price_model.price_model_training(spark, root, store=store).first()["run_id"] for _ in range(2)]
+    kept = RunStore(spark, store)
+    after = {(r["name"], r["version"]): r for r in kept.versions().collect()}
+    new = sorted(k for k in after if k not in before)
+    assert [after[k]["run_id"] for k in new] == runs and len({k[0] for k in new}) == 1
+    assert [after[k]["current_stage"] for k in new] == ["Staging", "Production"]
+    for key, (stage, time) in before.items():
+        if after[key]["current_stage"] == stage:
+            assert after[key]["last_updated_time"] == time
+    n_runs = kept.runs().count()
+    assert price_model.saved_model_scoring(spark, root, store=store).count() > 0
+    assert kept.runs().count() == n_runs  # nothing was trained
+    with pytest.raises(LookupError):
+        kept.register(given, kept.runs(), new[0][0], "no such run")
+    assert kept.versions().count() == len(after)

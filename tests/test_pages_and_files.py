@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.sources.files import read_csv_by_header, scan_by_extension, scan_latest_file, scan_since_year, write_csv
 from crease.sources.html_tables import extract_tables, page_rows, typed_records
@@ -85,3 +86,18 @@ def test_scan_by_extension(spark, workdir):
         pass
     else:
         raise AssertionError("a .json input must be rejected")
+
+
+def test_csv_files_with_other_column_orders_stack_by_name(spark, workdir):
+
+    from crease.sources.files import read_csv_by_header, read_csv_files
+
+    folder = os.path.join(workdir, "csv")
+    os.makedirs(folder)
+    for name, text in (("a.csv", "player,runs\nA,10\n"), ("b.csv", "runs,extra,player\n20,x,B\n")):
+        with open(os.path.join(folder, name), "w") as file:
+            file.write(text)
+    rows = read_csv_by_header(spark, folder, T.StructType.fromDDL("player string, runs int")).collect()
+    assert sorted(map(tuple, rows)) == [("A", 10), ("B", 20)]
+    stacked = read_csv_files(spark, [os.path.join(folder, "a.csv"), os.path.join(folder, "b.csv")])
+    assert sorted(tuple(r) for r in stacked.select("player", "runs").collect()) == [("A", "10"), ("B", "20")]
