@@ -44,10 +44,10 @@ def capture_key(url: Column) -> Column:
     return F.concat(host, F.lit(")"), F.coalesce(F.when(url.contains("://"), rest).otherwise(url), F.lit("")))
 
 
-def payload_digest(payload: Column) -> Column:
-    """Upper-case base32 SHA-1 of a text in UTF-8."""
+def base32_digest(digest: Column) -> Column:
+    """A hexadecimal SHA-1 in upper-case base32."""
     # Twenty bits at a time: five hex digits are four base32 digits.
-    parts = [F.conv(F.substring(F.sha1(payload), 5 * i + 1, 5), 16, 10).cast("int") for i in range(8)]
+    parts = [F.conv(F.substring(digest, 5 * i + 1, 5), 16, 10).cast("int") for i in range(8)]
     return F.array_join(F.flatten(F.transform(F.array(*parts), lambda n: F.transform(
         F.array(*map(F.lit, (15, 10, 5, 0))),
         lambda shift: F.substring(F.lit(BASE32), F.call_function("shiftright", n, shift).bitwiseAND(31) + 1, 1)))), "")
@@ -65,7 +65,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     rows = pages.select(pages[id_col].cast("string").alias("id"), pages[id_col].alias("order"),
                         F.regexp_replace(pages[url_col], r"[\r\n]+", " ").alias("url"),
                         text_column(pages, payload_col, "payload"))
-    rows = rows.withColumn("digest", payload_digest(F.col("payload"))).withColumn("size", F.octet_length("payload"))
+    rows = rows.withColumn("sha1", F.sha1("payload")).withColumn("digest", base32_digest(F.col("sha1"))).withColumn("size", F.octet_length("payload"))
     first = (rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
              .agg(F.max("order").alias("first"), F.count(F.lit(1)).alias("copies"))
              .where("copies > 1 and first is not null").select(F.col("digest").alias("same"), "first"))
