@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.llm.bitmaps import bitmap, has_bit
 from crease.llm.common import text_column
 from crease.llm.url_filter import url_host
 from crease.session import fresh_path
@@ -32,6 +33,8 @@ FILE_RECORDS = 2000
 BLOCK_LINES = 3000
 # Payloads from this size on are stored once; later copies only refer to them.
 MIN_REVISIT_BYTES = 0
+# Bits of the map (8 MB) of payloads that occur more than once.
+REPEAT_BITS = 1 << 26
 
 LINE = "key string, page_id string, digest string, type string, refers_to string, size long, file string, start long, length long"
 FIELDS = [f.split()[0] for f in LINE.split(", ")]
@@ -68,8 +71,12 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     rows = rows.withColumn("sha1", F.sha1("payload")).withColumn("digest", base32_digest(F.col("sha1"))).withColumn("size", F.octet_length("payload"))
     first = (rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
              .agg(F.max("order").alias("first"), F.count(F.lit(1)).alias("copies"))
-             .where("copies > 1 and first is not null").select(F.col("digest").alias("same"), "first"))
-    rows = rows.join(first, F.col("digest") == F.col("same"), "left")
+             .where("copies > 1 and first is not null").select("digest", "first").checkpoint())
+    # Only payloads that may repeat are shuffled to their first copy's id.
+    place = F.pmod(F.xxhash64("digest"), F.lit(REPEAT_BITS))
+    may_repeat = has_bit(bitmap(first.select(place.alias("place")), "place", REPEAT_BITS, stored=True), place)
+    alone = rows.where(~may_repeat).withColumn("first", F.lit(None).cast(pages.schema[id_col].dataType))
+    rows = rows.where(may_repeat).join(first, "digest", "left").unionByName(alone)
     revisit = F.col("first").isNotNull() & ~F.col("order").eqNullSafe(F.col("first"))
     name = lambda column: F.concat(F.lit("<urn:page:"), column, F.lit(">"))
     body = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
