@@ -168,8 +168,12 @@ def read_captures(spark: SparkSession, archive: str, index: str) -> DataFrame:
             for block in batch["lines"]:
                 yield unpack(block)
 
+    def squeeze(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(content=[zlib.compress(c, 1) for c in batch["content"]])
+
     def fetch(found: pd.DataFrame, file: pd.DataFrame) -> pd.DataFrame:
-        data = file["content"].iloc[0]
+        data = zlib.decompress(file["content"].iloc[0])
         payloads = []
         for line in found.itertuples():
             payload = read_record(data[line.start:line.start + line.length])[1]
@@ -179,7 +183,8 @@ def read_captures(spark: SparkSession, archive: str, index: str) -> DataFrame:
         return found.drop(columns=["file", "start", "length"]).assign(payload=payloads)
 
     entries = spark.read.parquet(f"{index}/blocks").select("lines").mapInPandas(lines, LINE)
-    return entries.groupBy("file").cogroup(_files(spark, archive).groupBy("path")).applyInPandas(
+    files = _files(spark, archive).mapInPandas(squeeze, "path string, content binary")
+    return entries.groupBy("file").cogroup(files.groupBy("path")).applyInPandas(
         fetch, ", ".join(LINE.split(", ")[:6]) + ", payload string")
 
 
