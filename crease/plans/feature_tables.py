@@ -97,9 +97,9 @@ def write_feature_csv(table: DataFrame, folder: str, kind: str, year: int,
     return path
 
 
-def write_player_ids(table: DataFrame, folder: str, mode: str = "errorifexists") -> str:
-    """Keep the name-to-id table next to the feature tables."""
-    path = f"{folder.rstrip('/')}/player_ids.parquet"
+def write_player_ids(table: DataFrame, folder: str, kind: str, year: int, mode: str = "errorifexists") -> str:
+    """Keep each feature table's name-to-id table next to it."""
+    path = f"{folder.rstrip('/')}/{kind}_player_ids_{year}.parquet"
     table.select("player", "player_id").write.mode(mode).parquet(path)
     return path
 
@@ -117,7 +117,7 @@ def training_table(spark: SparkSession, root: str, through: int = 2021,
     table = build_training_table(bat, bowl, sales, through)
     if output:
         write_feature_csv(table, output, "training", through)
-        write_player_ids(table, output)
+        write_player_ids(table, output, "training", through)
     return table
 
 
@@ -132,7 +132,7 @@ def prediction_table(spark: SparkSession, root: str, year: int = 2022,
     if output:
         write_feature_csv(table, output, "prediction", year)
         write_feature_csv(held_out_actuals_of(rows), output, "actuals", year)
-        write_player_ids(table, output)
+        write_player_ids(table, output, "prediction", year)
     return table
 
 

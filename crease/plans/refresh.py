@@ -29,23 +29,30 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _append_missing(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Append the distinct ``rows`` that the table at ``path`` lacks."""
+    rows = rows.distinct()
+    if _exists(spark, path):
+        # A stopped first write may have left a folder without any row.
+        stored = spark.read.schema(rows.schema).parquet(path)
+        same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(stored[c]) for c in rows.columns])
+        # Materialize the new rows before appending to the folder they were compared with.
+        rows = rows.join(stored, same, "left_anti").checkpoint(eager=True)
+    rows.write.mode("append").partitionBy("season").parquet(path)
+
+
 def append_season(spark: SparkSession, history_path: str, batch: DataFrame, season: int) -> None:
     """Add the rows of ``batch`` (season ``season``) that the history lacks."""
-    batch = batch.where(F.col("season") == F.lit(season)).distinct()
-    if _exists(spark, history_path):
-        stored = (spark.read.parquet(history_path).where(F.col("season") == F.lit(season))
-                  .select(*batch.columns))
-        same = reduce(lambda a, b: a & b, [batch[c].eqNullSafe(stored[c]) for c in batch.columns])
-        # Materialize the new rows before appending to the folder they were compared with.
-        batch = batch.join(stored, same, "left_anti").checkpoint(eager=True)
-    batch.write.mode("append").partitionBy("season").parquet(history_path)
+    _append_missing(spark, history_path, batch.where(F.col("season") == F.lit(season)))
 
 
 def seed_history(spark: SparkSession, history_path: str, seasons: DataFrame, before: int) -> None:
-    """Create the history from all rows with a season before ``before``; an existing
-    history is left as it is."""
-    (seasons.where(F.col("season") < F.lit(before)).write.mode("ignore")
-     .partitionBy("season").parquet(history_path))
+    """Create the history from all rows with a season before ``before``.
+
+    A finished history is left as it is; one whose first write was stopped is completed.
+    """
+    if not _exists(spark, f"{history_path}/_SUCCESS"):
+        _append_missing(spark, history_path, seasons.where(F.col("season") < F.lit(before)))
 
 
 def latest_version(spark: SparkSession, folder: str) -> DataFrame:
