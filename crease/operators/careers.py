@@ -148,6 +148,3 @@ def wicket_anomalies(bowling: DataFrame) -> DataFrame:
             .select("player", "wickets", "max_number_of_wickets_per_match"))
 
 
-def write_sorted_by_player(careers: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a career table ordered by player in byte order (range-partitioned sort)."""
-    careers.orderBy("player").write.mode(mode).parquet(path)

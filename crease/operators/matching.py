@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.scalars import fold_case
+from crease.operators.ranking import asc, first_by
 
 ZERO_FILLED_NUMERIC = (
     "number_of_not_outs", "tot_runs", "highest_score", "tot_balls_faced",
@@ -79,7 +80,7 @@ def match_with_aliases(careers: DataFrame, sales_by_name: DataFrame,
     """
     alias_map = (aliases.select(fold_case("alias").alias("name"),
                                 fold_case("canonical").alias("alias_name"))
-                 .dropDuplicates(["name"]))
+                 .groupBy("name").agg(F.min("alias_name").alias("alias_name")))
     keyed = careers.withColumn("name", fold_case("player")).join(alias_map, "name", "left")
     names = sales_by_name.select(F.col("name").alias("sale_name"))
     direct = F.col("direct.sale_name")
@@ -105,10 +106,11 @@ def apply_role_overrides(rows: DataFrame, overrides: DataFrame,
     A NULL override value leaves the current value; ``overridden`` records whether
     an override row applied.
     """
-    ov = (overrides.select(fold_case("player").alias("override_name"),
-                           F.col("role").alias("override_role"),
-                           F.col("player_origin").alias("override_origin"))
-          .dropDuplicates(["override_name"]))
+    # Of entries that differ only by case, the first in byte order counts.
+    ov = first_by(overrides.select(fold_case("player").alias("override_name"), "player",
+                                   F.col("role").alias("override_role"),
+                                   F.col("player_origin").alias("override_origin")),
+                  ["override_name"], [asc("player")], ["override_role", "override_origin"])
     joined = rows.join(ov, fold_case("player") == F.col("override_name"), "left")
     return (joined
             .withColumn(role, F.coalesce("override_role", role))

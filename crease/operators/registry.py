@@ -129,6 +129,21 @@ def promote(versions: DataFrame, runs: DataFrame, name: str, run_id: str,
     return gated.unionByName(new_row)
 
 
+def review_production(versions: DataFrame, runs: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per name with a Production version: that version's RMSE and the best other version's."""
+    rmse = latest_metric_values(metrics, ["rmse"], tie="smallest").join(runs.select("run_id").distinct(), "run_id", "left_semi")
+    scored = versions.select("name", "version", "run_id", "current_stage").join(
+        rmse.select("run_id", F.col("value").alias("rmse")), "run_id", "left")
+    current = first_by(scored.where(F.col("current_stage") == PRODUCTION), ["name"], [desc("version")], ["version", "rmse"])
+    current = current.select("name", F.col("version").alias("production_version"), F.col("rmse").alias("production_rmse"))
+    others = scored.where("rmse IS NOT NULL").join(current.select("name", "production_version"), "name").where(
+        "version <> production_version")
+    best = first_by(others, ["name"], [asc("rmse"), desc("version")], ["version", "rmse"])
+    return (current.join(best.select("name", F.col("version").alias("best_version"), F.col("rmse").alias("best_rmse")),
+                         "name", "left")
+            .withColumn("gain", F.col("production_rmse") - F.col("best_rmse")))
+
+
 def consistency_problems(versions: DataFrame, runs: DataFrame) -> DataFrame:
     """Names with several Production versions or versions pointing at unknown runs."""
     known = runs.select(F.col("run_id").alias("_known")).distinct()

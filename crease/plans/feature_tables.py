@@ -18,6 +18,9 @@ from crease.operators.auctions import latest_sales_by_folded_name, sales_in_year
 from crease.operators.careers import batting_careers, bowling_careers
 from crease.operators.matching import (apply_role_overrides, attach_by_folded_name,
                                        match_with_aliases, merge_careers)
+from crease.plans.careers import spelling_ids
+from crease.session import fresh_path
+from crease.sources.files import stored_csv
 from crease.sources.tables import read_table
 
 FEATURE_COLUMNS = [
@@ -87,21 +90,15 @@ def held_out_actuals_of(prediction_rows: DataFrame) -> DataFrame:
                                   F.col("sale_year").alias("year"))
 
 
-def write_feature_csv(table: DataFrame, folder: str, kind: str, year: int,
-                      mode: str = "errorifexists") -> str:
-    """Write a feature table as headed CSV named ``<kind>_data_<year>.csv``."""
-    path = f"{folder.rstrip('/')}/{kind}_data_{year}.csv"
-    (table.write.mode(mode).option("header", True).option("quote", '"')
-     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
-    return path
-
-
-def write_player_ids(table: DataFrame, folder: str, kind: str, year: int, mode: str = "errorifexists") -> str:
-    """Keep each feature table's name-to-id table next to it."""
-    path = f"{folder.rstrip('/')}/{kind}_player_ids_{year}.parquet"
-    table.select("player", "player_id").write.mode(mode).parquet(path)
-    return path
+def store_features(spark: SparkSession, root: str, table: DataFrame, output: str | None,
+                   kind: str, year: int) -> DataFrame:
+    """Store a feature table as headed CSV named ``<kind>_data_<year>.csv``, and next to it
+    the ids of its players by their original spelling; returns the stored rows."""
+    folder = (output or fresh_path(spark, "features")).rstrip("/")
+    rows = stored_csv(table, f"{folder}/{kind}_data_{year}.csv")
+    (spelling_ids(spark, root).join(rows.select("player_id"), "player_id", "left_semi").select("player", "player_id")
+     .write.mode("errorifexists").parquet(f"{folder}/{kind}_player_ids_{year}.parquet"))
+    return rows
 
 
 # ---- jobs over a folder of tables -------------------------------------------------
@@ -110,37 +107,33 @@ def _inputs(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
+def training_rows(spark: SparkSession, root: str, through: int = 2021) -> DataFrame:
+    return build_training_table(*_inputs(spark, root, "batting_seasons", "bowling_seasons", "auction_sales"), through)
+
+
 def training_table(spark: SparkSession, root: str, through: int = 2021,
                    output: str | None = None) -> DataFrame:
-    """The price model's training table; written as CSV plus id table when ``output`` is given."""
-    bat, bowl, sales = _inputs(spark, root, "batting_seasons", "bowling_seasons", "auction_sales")
-    table = build_training_table(bat, bowl, sales, through)
-    if output:
-        write_feature_csv(table, output, "training", through)
-        write_player_ids(table, output, "training", through)
-    return table
+    """The price model's training table, stored with its id table in ``output`` (a new folder by default)."""
+    return store_features(spark, root, training_rows(spark, root, through), output, "training", through)
+
+
+def scoring_rows(spark: SparkSession, root: str, year: int = 2022, exempt: Iterable[str] = ()) -> DataFrame:
+    """The scoring table of ``year`` with the actual sale still attached."""
+    return build_prediction_rows(*_inputs(spark, root, "batting_seasons", "bowling_seasons", "auction_sales",
+                                          "name_aliases", "role_overrides"), year, exempt)
 
 
 def prediction_table(spark: SparkSession, root: str, year: int = 2022,
                      exempt: Iterable[str] = (), output: str | None = None) -> DataFrame:
-    """The 2022 scoring table; with ``output``, also written with its held-out actuals."""
-    bat, bowl, sales, aliases, overrides = _inputs(
-        spark, root, "batting_seasons", "bowling_seasons", "auction_sales",
-        "name_aliases", "role_overrides")
-    rows = build_prediction_rows(bat, bowl, sales, aliases, overrides, year, exempt)
-    table = rows.select(*PREDICTION_COLUMNS)
-    if output:
-        write_feature_csv(table, output, "prediction", year)
-        write_feature_csv(held_out_actuals_of(rows), output, "actuals", year)
-        write_player_ids(table, output, "prediction", year)
-    return table
+    """The scoring table of ``year``, stored with its id table and its held-out actual prices."""
+    output = output or fresh_path(spark, "features")
+    rows = scoring_rows(spark, root, year, exempt)
+    stored_csv(held_out_actuals_of(rows), f"{output.rstrip('/')}/actuals_data_{year}.csv")
+    return store_features(spark, root, rows.select(*PREDICTION_COLUMNS), output, "prediction", year)
 
 
 def held_out_actuals(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
-    bat, bowl, sales, aliases, overrides = _inputs(
-        spark, root, "batting_seasons", "bowling_seasons", "auction_sales",
-        "name_aliases", "role_overrides")
-    return held_out_actuals_of(build_prediction_rows(bat, bowl, sales, aliases, overrides, year))
+    return held_out_actuals_of(scoring_rows(spark, root, year))
 
 
 # ---- DuckDB statements -------------------------------------------------------------

@@ -13,11 +13,12 @@ from crease.operators.auctions import latest_sales_by_folded_name
 from crease.operators.splits import holdout_split as split_rows
 from crease.plans import feature_tables as ft
 from crease.plans.price_features import feature_arrays, fit_encoder
+from crease.session import fresh_path
 from crease.sources.tables import read_table
 
 
 def _prediction(spark, root) -> DataFrame:
-    return ft.prediction_table(spark, root)
+    return ft.scoring_rows(spark, root).select(*ft.PREDICTION_COLUMNS)
 
 
 def naive_price_report_of(spark: SparkSession, root: str) -> DataFrame:
@@ -66,14 +67,14 @@ def naive_price_error_by_role(spark: SparkSession, root: str) -> DataFrame:
 
 def holdout_split(spark, root, fraction: float = 0.2, seed: int = 1):
     """Exact-size seeded train/validation split of the training table by player id."""
-    return split_rows(ft.training_table(spark, root).select("player_id"), "player_id", fraction, seed)
+    return split_rows(ft.training_rows(spark, root).select("player_id"), "player_id", fraction, seed)
 
 
 def price_feature_vectors(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """The scoring rows encoded with the vocabulary learned from the training table."""
-    vocabulary, encoder = fit_encoder(ft.training_table(spark, root))
-    if output:
-        encoder.write().save(output)
+    """The scoring rows encoded with the vocabulary learned from the training table;
+    the encoder is saved in ``output`` (a new folder by default)."""
+    vocabulary, encoder = fit_encoder(ft.training_rows(spark, root))
+    encoder.write().save(output or fresh_path(spark, "price_encoder"))
     return feature_arrays(_prediction(spark, root), encoder)
 
 

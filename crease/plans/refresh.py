@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators.careers import batting_careers, bowling_careers, write_sorted_by_player
+from crease.operators.careers import batting_careers, bowling_careers
 from crease.session import fresh_path
 from crease.sources.tables import read_table
 
@@ -73,8 +73,8 @@ def refresh_careers(spark: SparkSession, folder: str, batting: DataFrame, bowlin
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     bat_hist = spark.read.parquet(f"{folder}/batting_history")
     bowl_hist = spark.read.parquet(f"{folder}/bowling_history")
-    write_sorted_by_player(batting_careers(bat_hist, season), f"{folder}/batting_careers/version={stamp}")
-    write_sorted_by_player(bowling_careers(bowl_hist, season), f"{folder}/bowling_careers/version={stamp}")
+    batting_careers(bat_hist, season).orderBy("player").write.parquet(f"{folder}/batting_careers/version={stamp}")
+    bowling_careers(bowl_hist, season).orderBy("player").write.parquet(f"{folder}/bowling_careers/version={stamp}")
     return spark.read.parquet(f"{folder}/bowling_careers/version={stamp}")
 
 

@@ -12,15 +12,14 @@ from crease.operators.careers import batting_careers, bowling_careers
 from crease.operators.matching import (apply_role_overrides, attach_by_folded_name,
                                        match_with_aliases, merge_careers)
 from crease.plans.careers import batting_sql, bowling_sql
-from crease.sources.tables import read_table
+from crease.session import fresh_path
+from crease.sources.tables import read_table, stored
 
 
 def latest_auctions(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Each player's most recent sale outside 2022; written when ``output`` is set."""
+    """Each player's most recent sale outside 2022, stored in ``output`` (a new folder by default)."""
     latest = ops.latest_sales(read_table(spark, root, "auction_sales"))
-    if output:
-        latest.write.mode("errorifexists").parquet(output)
-    return latest
+    return stored(latest, output or fresh_path(spark, "latest_auctions"))
 
 
 def auction_group_max(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from crease.operators import registry as ops
 from crease.session import fresh_path
-from crease.sources.tables import read_table
+from crease.sources.tables import read_table, stored
 
 PRICE_MODEL_PREFIX = "auction-price-model"
 PATIENCE = {"auction-price-training": 15, "trip-duration-training": 25}
@@ -141,8 +141,18 @@ def price_model_name(versions: DataFrame) -> str:
 
 # ---- jobs over a folder of tables -------------------------------------------------
 
-def run_summary(spark, root):
-    return ops.run_summary(read_table(spark, root, "tracking_runs"), read_table(spark, root, "run_metrics"))
+def run_summary(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """One summary per run, appended to the run table ``output`` (a new one by default)."""
+    summary = ops.run_summary(read_table(spark, root, "tracking_runs"), read_table(spark, root, "run_metrics"))
+    if output is None:
+        return stored(summary, fresh_path(spark, "run_summaries"))
+    summary.write.mode("append").parquet(output)
+    return spark.read.schema(summary.schema).parquet(output)
+
+
+def production_model_review(spark: SparkSession, root: str) -> DataFrame:
+    """Each model's Production version beside its best other version by RMSE."""
+    return ops.review_production(*(read_table(spark, root, t) for t in ("model_versions", "tracking_runs", "run_metrics")))
 
 
 def run_search(spark, root, experiment: str = "trip-duration-training", cut: float = 9.0, k: int = 10):

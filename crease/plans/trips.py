@@ -2,37 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import sequences as seq
 from crease.operators import trips as ops
+from crease.session import fresh_path
 from crease.sources.files import scan_by_extension
-from crease.sources.tables import SOURCE_TABLES, TRIP_SCHEMA, read_table
+from crease.sources.tables import SOURCE_TABLES, TRIP_SCHEMA, read_table, stored
 
 
 def _trips(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "trips")
+    return ops.standard_trip_columns(read_table(spark, root, "trips"))
 
 
 def trip_ingest(spark: SparkSession, root: str, source: str | None = None,
                 output: str | None = None) -> DataFrame:
     """Clean trips: durations, the one-to-sixty-minute filter and the route key.
 
-    ``source`` may name a CSV or Parquet file instead of the table; with ``output``
-    the cleaned rows are written partitioned by pickup month.
+    ``source`` may name a CSV or Parquet file instead of the table.  The cleaned rows are
+    stored by pickup month in ``output`` (a new folder by default).
     """
-    raw = (scan_by_extension(spark, source, TRIP_SCHEMA, [ops.PICKUP, ops.DROPOFF])
-           if source else _trips(spark, root))
-    cleaned = ops.clean_trips(raw)
-    if output:
-        write_clean_trips(cleaned, output)
-    return cleaned
+    raw = scan_by_extension(spark, source, TRIP_SCHEMA) if source else _trips(spark, root)
+    return store_clean_trips(ops.clean_trips(raw), output or fresh_path(spark, "clean_trips"))
 
 
-def write_clean_trips(cleaned: DataFrame, output: str, mode: str = "errorifexists") -> None:
+def store_clean_trips(cleaned: DataFrame, output: str) -> DataFrame:
     (cleaned.withColumn("pickup_month", F.date_format(ops.PICKUP, "yyyy-MM"))
-     .write.mode(mode).partitionBy("pickup_month").parquet(output))
+     .write.mode("errorifexists").partitionBy("pickup_month").parquet(output))
+    return cleaned.sparkSession.read.schema(cleaned.schema).parquet(output).select(cleaned.columns)
 
 
 def monthly_split(spark, root):
@@ -71,17 +69,13 @@ def trip_quarantine(spark: SparkSession, root: str, quarantine: str | None = Non
                     cleaned: str | None = None) -> DataFrame:
     """Trips that cannot be real, with the first failing reason.
 
-    With ``quarantine`` and ``cleaned`` set, failing rows go to the quarantine table
-    and passing rows on to the cleaned trip table.
+    Failing rows go to the table ``quarantine``, passing rows to the cleaned trip table
+    ``cleaned`` (new folders by default).
     """
     trips = _trips(spark, root)
-    failing = ops.quarantined_trips(trips)
-    if quarantine:
-        failing.write.mode("errorifexists").parquet(quarantine)
-    if cleaned:
-        passing = trips.where(ops.quarantine_reason().isNull())
-        write_clean_trips(ops.clean_trips(passing), cleaned)
-    return failing
+    passing = trips.where(ops.quarantine_reason().isNull())
+    store_clean_trips(ops.clean_trips(passing), cleaned or fresh_path(spark, "clean_trips"))
+    return stored(ops.quarantined_trips(trips), quarantine or fresh_path(spark, "trip_quarantine"))
 
 
 def trip_speed_outliers(spark, root, max_mph: float = 100.0):
@@ -122,24 +116,23 @@ def pickup_occurrence_index(spark, root, k: int = 3):
     return seq.first_k_positions(_positioned(_trips(spark, root)), "PULocationID", "position", k)
 
 
-def _daily_positions(trips: DataFrame) -> DataFrame:
-    """Positions restarting at 1 on each pickup date (the global order restricted to a day)."""
-    rows = _positioned(trips).withColumn("pickup_date", F.to_date(ops.PICKUP))
-    days = rows.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per date: the running total spans only the date table.
-    offsets = days.select("pickup_date",
-                          (F.sum("_n").over(Window.orderBy("pickup_date")) - F.col("_n")).alias("_before"))
-    return (rows.join(offsets, "pickup_date")
-            .select("pickup_date", F.col("PULocationID").alias("zone"),
-                    (F.col("position") - F.col("_before")).alias("position")))
+def _within_day(trips: DataFrame, search, k: int) -> DataFrame:
+    """``search`` per pickup date, on global positions; only the few rows it finds are
+    then renumbered from the first position of their day."""
+    rows = _positioned(trips).select(F.to_date(ops.PICKUP).alias("pickup_date"),
+                                     F.col("PULocationID").alias("zone"), "position")
+    found = search(rows, ["pickup_date"], "zone", "position", k)
+    days = rows.groupBy("pickup_date").agg(F.min("position").alias("first"))
+    return found.join(days, "pickup_date").select(
+        "pickup_date", "zone", (F.col("position") - F.col("first") + 1).alias("position"))
 
 
 def kth_pickup_occurrences(spark, root, k: int = 3):
-    return seq.kth_occurrences(_daily_positions(_trips(spark, root)), ["pickup_date"], "zone", "position", k)
+    return _within_day(_trips(spark, root), seq.kth_occurrences, k)
 
 
 def first_zone_to_reach_k(spark, root, k: int = 3):
-    return seq.first_to_reach_k(_daily_positions(_trips(spark, root)), ["pickup_date"], "zone", "position", k)
+    return _within_day(_trips(spark, root), seq.first_to_reach_k, k)
 
 
 # ---- DuckDB statements -------------------------------------------------------------

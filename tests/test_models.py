@@ -93,12 +93,12 @@ def test_species_classifier_is_accurate(spark, data_dir, workdir):
 
 
 def test_train_from_yearly_files_promotes(spark, workdir):
-    from crease.plans.feature_tables import write_feature_csv
+    from crease.sources.files import write_csv
 
     table = _planted_table(spark)
     folder = os.path.join(workdir, "features")
-    write_feature_csv(table, folder, "training", 2021)
-    write_feature_csv(table.limit(5), folder, "training", 2019)  # an older file the reader must skip
+    write_csv(table, f"{folder}/training_data_2021.csv")
+    write_csv(table.limit(5), f"{folder}/training_data_2019.csv")  # an older file the reader must skip
     result = price_model.train_from_files(spark, folder, os.path.join(workdir, "store"), from_year=2021)
     assert result["n_train"] + result["n_valid"] == 240
     prod = result["registry"].where("current_stage = 'Production'").collect()

@@ -77,7 +77,7 @@ def test_scan_by_extension(spark, workdir):
     with open(path, "w") as fh:
         fh.write(",".join(f.name for f in TRIP_SCHEMA.fields) + "\n")
         fh.write("1,2021-01-01 00:00:00,2021-01-01 00:10:30,1,2.5,1,N,10,20,1,9.5,0,10.5\n")
-    df = scan_by_extension(spark, path, TRIP_SCHEMA, ["tpep_pickup_datetime", "tpep_dropoff_datetime"])
+    df = scan_by_extension(spark, path, TRIP_SCHEMA)
     r = df.select(F.timestamp_diff("SECOND", "tpep_pickup_datetime", "tpep_dropoff_datetime").alias("s")).first()
     assert r["s"] == 630
     try:
