@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, root)`` and returns a DataFrame, which is stored as
 Parquet and read again as the next stage's documents.  Every stage but the last returns
-the columns of ``documents``.
+the columns of ``documents``.  The first one adds ``row_id``, by which the others tell rows
+apart: a ``doc_id`` may be missing or repeat.
 """
 
 from __future__ import annotations
@@ -14,23 +15,29 @@ from crease.llm import exact_dedup, mixing, pieces, quality, simhash
 from crease.session import fresh_path
 from crease.sources.tables import read_table
 
+ROW = "row_id"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules; the classifier learns from ``labels``."""
     model = quality.train_quality(docs, read_table(spark, root, "labels"))
-    return quality.keep_good_rows(docs, model)
+    return quality.keep_good_rows(docs, model).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts."""
-    found = exact_dedup.exact_duplicates(docs)
-    return _without(docs, found.where("not kept").select("doc_id"))
+    rows = _with_row_ids(spark, docs)
+    found = exact_dedup.exact_duplicates(rows, carry=[ROW])
+    return rows.join(found.where("not kept").select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
-    found = simhash.near_duplicates(docs)
-    return _without(docs, found.where("doc_id <> component_id").select("doc_id"))
+    rows = _with_row_ids(spark, docs)
+    found = simhash.near_duplicates(rows, id_col=ROW).join(rows.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW))
+    stays = found.groupBy("component_id").agg(first.alias("first")).select(F.col("first")[ROW].alias(ROW))
+    return rows.join(stays, ROW, "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -46,8 +53,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return pieces.encode_texts(docs, pieces.default_model(), carry=["doc_id", "lang", "source"])
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+def _with_row_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored number for each row, which stays the same when it is read again."""
+    if ROW in docs.columns:
+        return docs
+    path = fresh_path(spark, "corpus", "rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 STAGES = [

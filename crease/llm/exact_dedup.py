@@ -103,21 +103,22 @@ def _suspects(owner_bits: int):
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     rows_per_group: int = ROWS_PER_GROUP) -> DataFrame:
+                     rows_per_group: int = ROWS_PER_GROUP, carry: list[str] | None = None) -> DataFrame:
     """One row per document with the copy that stays.
 
     Texts are equal when they are identical after every run of ASCII white space is
     replaced by one space; NULL counts as the empty text.  Of equal texts the row
     with the smallest id stays (a row without id only if no copy has one; of rows
-    that repeat id and text, one).  Other columns are ignored.
+    that repeat id and text, one).  Other columns are ignored; ``carry`` names those to return.
 
-    Returns ``<id_col>, keep_id, group_size, kept, text_sha256``.
+    Returns ``<id_col>, <carry>, keep_id, group_size, kept, text_sha256``.
     """
     spark = docs.sparkSession
-    text = docs.select(docs[id_col].alias("id"), text_column(docs, text_col))
-    text = text.select("id", F.regexp_replace("_text", SPACES, " ").alias("text"))
+    carried = {f"c{i}": c for i, c in enumerate(carry or [])}
+    text = docs.select(docs[id_col].alias("id"), *(docs[c].alias(k) for k, c in carried.items()), text_column(docs, text_col))
+    text = text.select("id", *carried, F.regexp_replace("_text", SPACES, " ").alias("text"))
     # Row numbers must survive a lost executor, so the small table of digests is stored.
-    rows = (text.select("id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    rows = (text.select("id", *carried, F.unhex(F.sha2("text", 256)).alias("digest"))
             .withColumn("row", F.monotonically_increasing_id())
             .withColumn("print", F.shiftrightunsigned(F.xxhash64("digest"), 64 - FINGERPRINT_BITS))
             .checkpoint())
@@ -147,7 +148,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
              .select("digest", F.col("first.id").alias("keep_id"), F.col("first.row").alias("keep_row")))
     groups_found = same.join(stays, "digest")
     return rows.join(groups_found, "digest", "left").select(
-        F.col("id").alias(id_col),
+        F.col("id").alias(id_col), *(F.col(k).alias(c) for k, c in carried.items()),
         F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("row") == F.col("keep_row"), F.lit(True)).alias("kept"),
