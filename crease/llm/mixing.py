@@ -6,75 +6,90 @@ and due by ``ceil((k + 1) / w)``; every slot goes to the released block that is
 first.  All deadlines are met, so at any moment each source has had less than one
 block more or less than its weight times the slots so far.
 
-Weights are whole shares of one period, and the schedule repeats after a period.  So
-only one period is scheduled, and a block's slot follows by arithmetic.
+Releases and deadlines are worked out from the exact weights in whole numbers.  The driver
+schedules one block after the other, and the documents then look up their block's slot.
 """
 
 from __future__ import annotations
 
-from heapq import heappop, heappush
+from array import array
+from fractions import Fraction
+from heapq import heapify, heappop, heappush, heapreplace
+from math import lcm
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.llm.common import text_column
 from crease.sources.tables import read_table
 
-# Slots of one period: the finest share a source can have is one in this many.
-PERIOD = 1000
 # Characters of text in a block.
 BLOCK_SIZE = 20_000
 # Rows numbered together in one task, on average.
 ROWS_PER_BUCKET = 100_000
+# Blocks of a source whose slots are sent in one row.
+BLOCKS_PER_ROW = 1000
 
 
-def whole_shares(weights: dict, period: int = PERIOD) -> dict:
-    """Whole numbers proportional to ``weights`` that add up to ``period``, each at least one."""
-    if len(weights) > period:
-        raise ValueError(f"{len(weights)} sources do not fit in a period of {period} slots")
-    if any(w <= 0 for w in weights.values()):
+def schedule(weights: list, blocks: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Earliest deadline first over the first ``blocks[i]`` blocks of each source ``i``.
+
+    Returns the source, slot, release and deadline of every block, in the order of slots.
+    A slot in which no block is released stays empty.
+    """
+    if any(w <= 0 for w in weights):
         raise ValueError("weights must be positive")
-    total = sum(weights.values())
-    exact = {s: w * period / total for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    order = sorted(weights, key=lambda s: (shares[s] - exact[s], s is None, str(s)))
-    left, i = period - sum(shares.values()), 0
-    while left:
-        source = order[i % len(order)] if left > 0 else max(order, key=lambda s: (shares[s], str(s)))
-        shares[source] += 1 if left > 0 else -1
-        left += -1 if left > 0 else 1
-        i += 1
-    return shares
-
-
-def schedule_period(shares: dict) -> list[tuple]:
-    """Earliest deadline first over one period: ``(source, block, slot, release, deadline)``."""
-    period = sum(shares.values())
-    names = sorted(shares, key=lambda s: (s is None, str(s)))
-    waiting = [(0, -(-period // shares[s]), i, 0) for i, s in enumerate(names)]
-    ready, out = [], []
-    waiting.sort()
-    for slot in range(period):
+    exact = [Fraction(w) for w in weights]
+    scale = lcm(*(w.denominator for w in exact))
+    parts = [int(w * scale) for w in exact]
+    whole = sum(parts)
+    waiting = [(0, -(-whole // parts[i]), i, 0) for i, n in enumerate(blocks) if n]
+    heapify(waiting)
+    ready: list[tuple] = []
+    out = [array("q") for _ in range(4)]
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            release, deadline, i, k = heappop(waiting)
+            release, deadline, i, k = waiting[0]
             heappush(ready, (deadline, i, k, release))
-        deadline, i, k, release = heappop(ready)
-        share = shares[names[i]]
-        out.append((names[i], k, slot, release, deadline))
-        if k + 1 < share:
-            heappush(waiting, ((k + 1) * period // share, -(-(k + 2) * period // share), i, k + 1))
-    return out
+            if k + 1 < blocks[i]:
+                heapreplace(waiting, ((k + 1) * whole // parts[i], -(-(k + 2) * whole // parts[i]), i, k + 1))
+            else:
+                heappop(waiting)
+        deadline, i, _, release = heappop(ready)
+        for column, value in zip(out, (i, slot, release, deadline)):
+            column.append(value)
+        slot += 1
+    return tuple(np.frombuffer(column, dtype=np.int64) if column else np.zeros(0, np.int64) for column in out)
+
+
+def source_weights(docs: DataFrame, source_col: str = "source", power: float = 0.5) -> dict:
+    """Target weights: each source's number of rows to ``power``, which lifts small sources."""
+    return {r[0]: r[1] ** power for r in docs.groupBy(source_col).count().collect()}
 
 
-def source_weights(docs: DataFrame, source_col: str = "source", power: float = 0.5,
-                   max_sources: int = PERIOD) -> dict:
-    """Target weights: each source's number of rows to ``power``, which lifts small sources."""
-    rows = docs.groupBy(source_col).count().limit(max_sources + 1).collect()
-    return {r[0]: r[1] ** power for r in rows}
+def _slot_table(spark: SparkSession, weights: list, blocks: list[int]) -> DataFrame:
+    """``number, part, slots, releases, deadlines``: up to ``BLOCKS_PER_ROW`` blocks of a source a row."""
+    owner, *times = schedule(weights, blocks)
+    order = np.argsort(owner, kind="stable")
+    sizes = np.array(blocks, dtype=np.int64)
+    rows = -(-sizes // BLOCKS_PER_ROW)
+    number = np.repeat(np.arange(len(sizes)), rows)
+    part = np.arange(len(number)) - np.repeat(np.cumsum(rows) - rows, rows)
+    ends = np.minimum((part + 1) * BLOCKS_PER_ROW, sizes[number]) + (np.cumsum(sizes) - sizes)[number]
+    offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(t[order])) for t in times]
+    return spark.createDataFrame(pa.table(
+        [pa.array(number, pa.int64()), pa.array(part, pa.int64()), *lists],
+        names=["number", "part", "slots", "releases", "deadlines"]))
 
 
 def mix_sources(docs: DataFrame, weights: dict, id_col: str = "doc_id", source_col: str = "source",
-                size_col: str | None = None, block_size: int = BLOCK_SIZE, period: int = PERIOD,
+                size_col: str | None = None, block_size: int = BLOCK_SIZE,
                 carry: list[str] | None = None) -> DataFrame:
     """The slot of every document in a mix of sources by ``weights``.
 
@@ -89,7 +104,6 @@ def mix_sources(docs: DataFrame, weights: dict, id_col: str = "doc_id", source_c
     the order of ``slot``.
     """
     spark = docs.sparkSession
-    shares = whole_shares(weights, period)
     front = carry if carry is not None else [id_col, source_col]
     size = F.lit(1) if size_col is None else F.greatest(F.coalesce(docs[size_col], F.lit(1)), F.lit(1))
     rows = docs.select(F.struct(*(docs[c] for c in front)).alias("row"), docs[source_col].alias("source"),
@@ -104,6 +118,7 @@ def mix_sources(docs: DataFrame, weights: dict, id_col: str = "doc_id", source_c
     if n and docs.where(docs[id_col].isNull()).limit(1).count():
         rows = rows.checkpoint()  # the random spread of rows without id must not be drawn twice
     totals = rows.groupBy("source", "bucket").agg(F.sum("size").alias("total"))
+    lengths = {r[0]: r[1] for r in totals.groupBy("source").agg(F.sum("total")).collect()}
     before = totals.select("source", "bucket", (F.sum("total").over(
         Window.partitionBy("source").orderBy("bucket")) - F.col("total")).alias("before"))
     inside = Window.partitionBy("source", "bucket").orderBy("order", "id", "size").rowsBetween(
@@ -113,21 +128,19 @@ def mix_sources(docs: DataFrame, weights: dict, id_col: str = "doc_id", source_c
     blocks = lined.select("row", F.col("r.source").alias("source"),
                           F.floor((F.col("upto") - F.col("size") + F.col("before")) / block_size).alias("block"))
 
-    # One row per slot of the period, however many documents there are.
-    plan = spark.createDataFrame(
-        [(s, k, slot, release, deadline, shares[s]) for s, k, slot, release, deadline in schedule_period(shares)],
-        f"p_source {docs.schema[source_col].dataType.simpleString()}, "
-        "place long, p_slot long, p_release long, p_deadline long, share long")
-    share = plan.select("p_source", "share").distinct()
-    placed = blocks.join(F.broadcast(share), F.col("source").eqNullSafe(F.col("p_source")), "left").drop("p_source")
-    placed = placed.withColumn("share", F.coalesce("share", F.raise_error(
-        F.concat(F.lit("no weight for source "), F.coalesce(F.col("source").cast("string"), F.lit("NULL"))))))
-    placed = placed.withColumn("at", F.expr("block % share")).withColumn("start", F.expr("block div share") * period)
-    timed = placed.drop("share").join(
-        F.broadcast(plan), F.col("source").eqNullSafe(F.col("p_source")) & (F.col("at") == F.col("place")))
-    return timed.select("row.*", "block", (F.col("start") + F.col("p_release")).alias("release"),
-                        (F.col("start") + F.col("p_deadline")).alias("deadline"),
-                        (F.col("start") + F.col("p_slot")).alias("slot"))
+    missing = [source for source in lengths if source not in weights]
+    if missing:
+        raise ValueError(f"no weight for source {missing[0]}")
+    names = sorted(weights, key=lambda s: (s is None, str(s)))
+    numbers = spark.createDataFrame(list(zip(names, range(len(names)))),
+                                    f"p_source {docs.schema[source_col].dataType.simpleString()}, p_number long")
+    table = _slot_table(spark, [weights[s] for s in names], [-(-lengths.get(s, 0) // block_size) for s in names])
+    placed = blocks.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("p_source")))
+    timed = placed.join(F.broadcast(table), (F.col("p_number") == F.col("number")) &
+                        (F.expr(f"block div {BLOCKS_PER_ROW}") == F.col("part")))
+    at = (F.col("block") % BLOCKS_PER_ROW).cast("int")
+    return timed.select("row.*", "block", F.get("releases", at).alias("release"),
+                        F.get("deadlines", at).alias("deadline"), F.get("slots", at).alias("slot"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

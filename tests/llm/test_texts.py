@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -47,25 +48,28 @@ def test_quality_learns_and_counts(spark):
     assert quality.keep_good_rows(docs, None).columns == docs.columns
 
 
-@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, None: 1.3, "c": 0.001}, {"a": 1}, {i: i + 1 for i in range(30)}])
+@pytest.mark.parametrize("weights", [[5, 3, 1.3, 0.001], [1], list(range(1, 31)), [n ** 0.5 for n in (90_000, 7, 1, 1, 350)],
+                                     [1.0] * 1200])
 def test_schedule_deviates_by_less_than_one_block(weights):
-    shares = mixing.whole_shares(weights, 100)
-    assert sum(shares.values()) == 100
-    done = Counter()
-    for source, block, slot, release, deadline in mixing.schedule_period(shares):
-        assert release <= slot < deadline and block == done[source]
-        done[source] += 1
-        assert all(abs(done[s] - shares[s] * (slot + 1) / 100) < 1 for s in shares)
+    slots = 5000
+    exact = [Fraction(w) / sum(map(Fraction, weights)) for w in weights]
+    # More blocks than fit, so that no source runs out.
+    owner, slot, release, deadline = mixing.schedule(weights, [math.ceil(w * slots) + 1 for w in exact])
+    assert slot[:slots].tolist() == list(range(slots)) and (release <= slot).all() and (slot < deadline).all()
+    done = np.cumsum(owner[:slots, None] == np.arange(len(weights)), axis=0)
+    for at in [*range(0, slots, 97), slots - 1]:
+        assert all(abs(int(d) - w * (at + 1)) < 1 for d, w in zip(done[at], exact))
 
 
 def test_mix_places_every_row_once(spark):
     rows = [(i, "big" if i % 3 else None if i % 2 else "small") for i in range(600)] + [(None, "big"), (5, "big"), (5, "big")]
     docs = spark.createDataFrame(rows, "doc_id long, source string")
-    mixed = mixing.mix_sources(docs, {"big": 1, "small": 1, None: 2}, block_size=1, period=4).collect()
+    mixed = mixing.mix_sources(docs, {"big": 1, "small": 1, None: 2}, block_size=1).collect()
     assert len(mixed) == len(rows) and len({r["slot"] for r in mixed}) == len(rows)
     first = Counter(r["source"] for r in mixed if r["slot"] < 400)
     assert first == {"big": 100, "small": 100, None: 100}  # the last one has no more rows
     assert mixing.mix_sources(docs.limit(0), {"big": 1}).count() == 0
+    assert mixing.mix_sources(docs.limit(0), mixing.source_weights(docs.limit(0))).count() == 0
 
 
 def test_pieces_equal_sentencepiece_and_decode(spark):
