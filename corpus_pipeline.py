@@ -42,9 +42,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, stored in the order in which training reads the mixed sources."""
-    sized = docs.select("doc_id", "source", F.length("text").alias("chars"))
-    slots = mixing.mix_sources(sized, mixing.source_weights(docs), size_col="chars", carry=["doc_id"])
-    placed = docs.join(slots.select("doc_id", "slot"), "doc_id")
+    rows = _with_row_ids(spark, docs)
+    sized = rows.select(ROW, "doc_id", "source", F.length("text").alias("chars"))
+    slots = mixing.mix_sources(sized, mixing.source_weights(docs), size_col="chars", carry=[ROW])
+    placed = rows.join(slots.select(ROW, "slot"), ROW)
     return placed.orderBy("slot", F.xxhash64("doc_id")).select(docs.columns)
 
 

@@ -32,3 +32,11 @@ def test_one_copy_of_every_text_stays(spark):
         assert left.columns == docs.columns
         assert Counter((r["doc_id"], r["text"]) for r in left.collect()) == Counter(
             [(1, a), (3, b), (3, c), (None, d), (5, e), (6, f)])
+
+
+def test_whole_pipeline_keeps_every_text(spark, workdir):
+    rows = odd_rows()
+    frame(spark, rows).write.parquet(f"{workdir}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{workdir}/labels.parquet")
+    found = corpus_pipeline.run(spark, workdir)
+    assert Counter(r["doc_id"] for r in found.collect()) == Counter([1, 3, 3, None, 5, 6])
