@@ -29,6 +29,8 @@ UNIGRAM, BPE = 1, 2
 # Words encoded as one text, and texts at a time.
 WORDS_PER_TEXT = 2000
 BATCH_TEXTS = 5000
+# Texts decoded at a time to compare them; their pieces take several times their size.
+DECODED_TEXTS = 250
 
 # Texts on which a rebuilt model must agree with the SentencePiece library.
 PROBES = ["", " ", "plain words", "  two  spaces ", "line\nbreak\ttab", "naïve façade 東京 😀", "▁mark", "a\u0000b",
@@ -75,15 +77,19 @@ def build_tokenizer(model: bytes):
     out.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()])
     by_word = not any(re.search(f"[^{MARK}]{MARK}", p.piece) for p in pieces if p.type == NORMAL)
     opens = np.array([p.piece.startswith(MARK) for p in pieces])
-    return out, bool(rules.add_dummy_prefix), by_word, opens, unknown
+    return out, bool(rules.add_dummy_prefix), by_word, opens
 
 
 class PieceCoder:
     """Encodes and decodes batches of texts."""
 
     def __init__(self, model: bytes):
-        self.tokenizer, self.prefix, self.by_word, self.opens, self.unknown = build_tokenizer(model)
+        self.tokenizer, self.prefix, self.by_word, self.opens = build_tokenizer(model)
         self.normalizer, self.tokenizer.normalizer = self.tokenizer.normalizer, None
+        names = [self.tokenizer.id_to_token(i) for i in range(len(self.opens))]
+        # What each id stands for: a byte, or text with spaces for markers.
+        self.meanings = pa.array([bytes.fromhex(n[3:5]) if re.fullmatch("<0x[0-9A-F]{2}>", n) else n.replace(MARK, " ").encode()
+                                  for n in names], pa.large_binary())
 
     def _encode_parts(self, words: list[str], texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, each with a marker in front, then of all texts; and how many each has.
@@ -107,7 +113,7 @@ class PieceCoder:
                 np.concatenate([lengths, np.fromiter(map(len, found), dtype=np.int64, count=len(found))]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all texts in one array, where each text ends in it, and whether it decodes exactly."""
+        """Ids of all texts in one array, where each text ends in it, and whether they decode to the normalised text."""
         if self.normalizer is not None:
             texts = pa.array([self.normalizer.normalize_str(t) for t in texts.to_pylist()], pa.string())
         # Single spaces between words: every different word is encoded once.
@@ -130,13 +136,25 @@ class PieceCoder:
         starts = np.cumsum(lengths) - lengths
         upto = np.concatenate([[0], np.cumsum(lengths[parts])])
         out = ids[np.repeat(starts[parts] - upto[:-1], lengths[parts]) + np.arange(upto[-1])]
-        unknown = np.concatenate([[0], np.cumsum(out == self.unknown)])[upto[np.concatenate([[0], ends])]]
-        return out, upto[ends], np.diff(unknown) == 0
-
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        """The normalised texts of lists of ids."""
-        texts = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        return [t[1:] if self.prefix and t.startswith(" ") else t for t in texts]
+        ends, exact = upto[ends], np.zeros(len(texts), dtype=bool)
+        for i in range(0, len(texts), DECODED_TEXTS):
+            start, own = ends[i - 1] if i else 0, ends[i:i + DECODED_TEXTS]
+            decoded = self.decode(out[start:own[-1]], own - start)
+            exact[i:i + DECODED_TEXTS] = pc.equal(decoded, texts.slice(i, DECODED_TEXTS).cast(decoded.type))
+        return out, ends, exact
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The normalised texts of ``ids``, of which each text's end at ``ends``."""
+        found = self.meanings.take(pa.array(ids))
+        _, offsets, data = found.buffers()
+        cuts = np.frombuffer(offsets, dtype=np.int64)[np.concatenate([[0], ends]).astype(np.int64)]
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(cuts), data])
+        if self.prefix:
+            texts = pc.replace_substring_regex(texts, r"\A ", "", max_replacements=1)
+        try:
+            return texts.cast(pa.large_string())
+        except pa.ArrowInvalid:  # single bytes that form no character
+            return pa.array([t.decode(errors="replace") for t in texts.to_pylist()], pa.large_string())
 
 
 def check_parity(model: bytes, texts: list[str] = PROBES) -> None:
@@ -154,7 +172,7 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", carry: l
     """Columns ``carry`` (all but the text if not given) with ``n_tokens``, ``token_ids``, ``exact``.
 
     ``exact`` tells whether the ids decode to the normalised text (false if a character
-    has no piece and the model no byte fallback).  NULL counts as the empty text, which
+    has no piece and the model no byte fallback, or if the text has a space marker of its own).  NULL counts as the empty text, which
     has no tokens.  Texts are encoded whole.
     """
     check_parity(model)
@@ -186,11 +204,11 @@ def decode_texts(encoded: DataFrame, model: bytes, ids_col: str = "token_ids") -
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = PieceCoder(model)
         for batch in batches:
-            ids = batch.column(len(rest)).to_pylist()
-            texts = coder.decode([x or [] for x in ids])
+            lists = batch.column(len(rest))
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+            texts = coder.decode(lists.flatten().to_numpy(zero_copy_only=False), ends).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(rest)], pa.array([None if i is None else t for i, t in zip(ids, texts)], pa.string())],
-                names=[*rest, "text"])
+                [*batch.columns[:len(rest)], pc.if_else(lists.is_valid(), texts, None)], names=[*rest, "text"])
 
     return source.mapInArrow(decode, T.StructType([*source.schema.fields[:-1], T.StructField("text", T.StringType())]))
 

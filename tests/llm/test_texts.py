@@ -79,7 +79,8 @@ def test_pieces_equal_sentencepiece_and_decode(spark):
     texts = pieces.PROBES + [t for _, t in corpus(40)] + ["x " * 3000, "▁▁ a  b"]
     ids, ends, exact = pieces.PieceCoder(model).encode(pa.array(texts))
     split = [x.tolist() for x in np.split(ids, ends[:-1])]
-    assert split == sentencepiece.SentencePieceProcessor(model_proto=model).encode(texts) and exact.all()
+    assert split == sentencepiece.SentencePieceProcessor(model_proto=model).encode(texts)
+    assert exact.tolist() == ["▁" not in t for t in texts]  # a marker in the text decodes to a space
     docs = frame(spark, [*enumerate(t for t in texts if "▁" not in t), (500, None)])
     encoded = pieces.encode_texts(docs, model)
     back = {r["doc_id"]: r["text"] for r in pieces.decode_texts(encoded, model).collect()}
@@ -101,6 +102,15 @@ def unigram_model():
     return model.SerializeToString()
 
 
+def test_exact_tells_whether_ids_decode_to_the_text(spark):
+    docs = frame(spark, [(1, "the tree"), (2, "the▁tree"), (3, "the zoo"), (4, None), (5, " the  tree ")])
+    encoded = pieces.encode_texts(docs, unigram_model())
+    assert {r["doc_id"]: r["exact"] for r in encoded.collect()} == {1: True, 2: False, 3: False, 4: True, 5: True}
+    lists = spark.createDataFrame([(1, None), (2, []), (3, [4, 5])], "doc_id long, token_ids array<int>")
+    back = pieces.decode_texts(lists, unigram_model()).collect()
+    assert {r["doc_id"]: r["text"] for r in back} == {1: None, 2: "", 3: "thethe"}
+
+
 def test_unigram_models_are_rebuilt():
     pieces.check_parity(unigram_model(), ["the there tree", "nest", "three  the", ""])
 
