@@ -10,6 +10,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -148,6 +149,28 @@ def test_scores_match_counting_and_beat_chance(spark):
     assert -sum(r["score"] for r in found.values() if r["held_out"]) < 0.8 * chance
 
 
+def test_attention_learns_from_every_window(spark, monkeypatch):
+    seen = []
+
+    class Recorder(attention.Trainer):
+        def step(self, inputs, exists, targets):
+            self.steps += 1
+            seen.extend(map(bytes, targets))
+
+    class Texts:
+        """Runs the training of a partition here instead of in a task."""
+        def mapInPandas(self, train, schema):
+            list(train(iter([pd.DataFrame({"_text": texts})])))
+            return spark.createDataFrame([], schema)
+
+    monkeypatch.setattr(attention, "Trainer", Recorder)
+    texts = [t for _, t in corpus(600)] + ["short", ""]
+    ranks = lm_score.default_ranks()
+    encode = lm_score.subwords(ranks)
+    lm_score.train_attention(Texts(), ranks, rounds=1)
+    assert Counter(seen) == Counter(map(bytes, attention.windows([encode(t) for t in texts])[2]))
+
+
 def test_secrets(spark):
     rng = random.Random(3)
     # Made-up credentials and long strings that are none.
