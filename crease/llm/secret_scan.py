@@ -44,8 +44,8 @@ ENCODINGS = [
 ]
 # Share of true secrets that the tests may throw out.
 FALSE_REJECTIONS = 0.05
-# Steps of the p-value counts that the thresholds are read from.
-STEPS = 1000
+# Strings are counted by the logarithm of their p-value, in this many steps per factor of e.
+STEPS = 20
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -105,15 +105,16 @@ def keep_random(tested: DataFrame, rate: float = FALSE_REJECTIONS) -> DataFrame:
     """The strings that stay random under false-discovery control within encoding and length."""
     tested = tested.where(F.length("value") >= F.col("least")) \
         .withColumn("size", F.floor(F.log2(F.length("value").cast("double")))) \
-        .withColumn("step", F.ceil(F.col("p") * STEPS))
-    # Up to STEPS counts per group stand for all its strings.
+        .withColumn("step", F.floor(-F.log("p") * STEPS))
+    # About 1000 counts per group stand for all its strings; p-values are rounded up.
     counts = tested.groupBy("encoding", "size", "step").agg(F.count(F.lit(1)).alias("strings"))
     group = Window.partitionBy("encoding", "size")
-    upto = F.sum("strings").over(group.orderBy("step"))
-    limits = (counts.withColumn("rejected", F.col("step") / STEPS <= rate * upto / F.sum("strings").over(group))
-              .groupBy("encoding", "size").agg(F.max(F.when(F.col("rejected"), F.col("step"))).alias("limit")))
+    upto = F.sum("strings").over(group.orderBy(F.desc("step")))
+    rejected = F.exp(-F.col("step") / STEPS) <= rate * upto / F.sum("strings").over(group)
+    limits = (counts.withColumn("rejected", rejected)
+              .groupBy("encoding", "size").agg(F.min(F.when(F.col("rejected"), F.col("step"))).alias("limit")))
     return tested.join(F.broadcast(limits), ["encoding", "size"]).where(
-        F.col("step") > F.greatest(F.coalesce("limit", F.lit(0)), F.lit(int(rate * STEPS))))
+        F.col("limit").isNull() | (F.col("step") < F.col("limit")))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

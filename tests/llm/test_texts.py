@@ -184,10 +184,21 @@ def test_secrets(spark):
         for k, (name, pattern, group, least) in enumerate(secret_scan.KNOWN):
             spans += [(m.start(), k, f"{name}:{m.start()}:{m.end()}") for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
         assert found[i]["base_sha256"] == hashlib.sha256(",".join(s for _, _, s in sorted(spans)).encode()).hexdigest()
-    assert sum("random:8:56" in found[i]["spans"] for i in range(100)) >= 90
+    assert sum("random:8:56" in found[i]["spans"] for i in range(100)) >= 95
     assert not any("random" in found[i]["spans"] for i in found if i >= 1000)
 
 
+def test_few_true_secrets_are_thrown_out(spark):
+    rng = random.Random(8)
+    # Made-up credentials, alone and among as many words strung together.
+    secrets = [base64.b64encode(rng.randbytes(30)).decode() for _ in range(1000)]
+    words = ["".join(rng.choice(["Stone", "River", "Over", "Quiet", "Morning", "Light"]) for _ in range(9))[:40] for _ in range(1000)]
+    for others, most in (([], 10), (words, 60)):
+        tested = secret_scan.randomness(spark.createDataFrame([(v,) for v in secrets + others], "value string"))
+        kept = {r["value"] for r in secret_scan.keep_random(tested).collect()}
+        assert len(set(secrets) - kept) <= most and len(kept & set(others)) <= 10
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     assert secret_scan.find_secrets(empty).count() == 0
