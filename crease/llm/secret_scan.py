@@ -7,9 +7,9 @@ by chance (runs), and is each symbol independent of the one before (serial corre
 Written words, identifiers and numbers fail at least one test.
 
 Short strings fail less easily, and among millions some fail by chance.  So strings are
-grouped by encoding and length, a Benjamini-Hochberg threshold per group controls how
-many true secrets are thrown out, and each encoding has a length below which the tests
-cannot tell text from noise and nothing is reported.
+grouped by encoding and length, and a Benjamini-Hochberg threshold per group controls how
+many true secrets are thrown out.  No length is left out: of strings of 20 to 30 letters,
+some words are reported too, rather than a secret missed.
 
 Everything is SQL expressions; strings are compared only through aggregated counts.
 """
@@ -31,16 +31,16 @@ KNOWN = [
 ]
 RANDOM = ("random", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
 
-# Encoding, the strings that use it, its symbols, and the least length that tells text from noise.
+# Encoding, the strings that use it, and its symbols.
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ENCODINGS = [
-    ("decimal", r"^[0-9]+$", DIGITS, 1 << 30),  # numbers are no secrets
-    ("hex", r"^(?=.*[0-9])[0-9a-fA-F]+$", DIGITS + "abcdef", 24),
-    ("lower", r"^[a-z]+$", LOWER, 64),
-    ("upper", r"^[A-Z]+$", UPPER, 64),
-    ("base32", r"^[A-Z2-7]+$", UPPER + "234567", 24),
-    ("base36", r"^(?=.*[0-9])[a-z0-9]+$", LOWER + DIGITS, 24),
-    ("base64", r"", UPPER + LOWER + DIGITS + "+/", 24),
+    ("decimal", r"^[0-9]+$", DIGITS),  # numbers are no secrets
+    ("hex", r"^(?=.*[0-9])[0-9a-fA-F]+$", DIGITS + "abcdef"),
+    ("lower", r"^[a-z]+$", LOWER),
+    ("upper", r"^[A-Z]+$", UPPER),
+    ("base32", r"^[A-Z2-7]+$", UPPER + "234567"),
+    ("base36", r"^(?=.*[0-9])[a-z0-9]+$", LOWER + DIGITS),
+    ("base64", r"", UPPER + LOWER + DIGITS + "+/"),
 ]
 # Share of true secrets that the tests may throw out.
 FALSE_REJECTIONS = 0.05
@@ -62,12 +62,12 @@ def _tail(z: Column) -> Column:
 
 
 def randomness(strings: DataFrame) -> DataFrame:
-    """``strings(value)`` with ``encoding``, ``least`` length, and ``p``, small if ``value`` is not random."""
+    """``strings(value)`` with ``encoding`` and ``p``, small if ``value`` is not random."""
     value = F.col("value")
-    forms = F.array(*(F.struct(F.lit(n).alias("encoding"), F.lit(s).alias("symbols"), F.lit(m).alias("least"),
-                              value.rlike(p).alias("fits")) for n, p, s, m in ENCODINGS))
+    forms = F.array(*(F.struct(F.lit(n).alias("encoding"), F.lit(s).alias("symbols"),
+                              value.rlike(p).alias("fits")) for n, p, s in ENCODINGS))
     coded = (strings.withColumn("form", F.get(F.filter(forms, lambda k: k.getField("fits")), F.lit(0)))
-             .select("*", "form.encoding", "form.symbols", "form.least"))
+             .select("*", "form.encoding", "form.symbols"))
     # One form per symbol: hex in lower case, the URL-safe alphabet as the usual one, no padding.
     plain = F.translate(F.when(F.col("encoding") == "hex", F.lower("value")).otherwise(value), "-_=", "+/")
     coded = (coded.withColumn("plain", plain).withColumn("n", F.length("plain").cast("double"))
@@ -98,12 +98,12 @@ def randomness(strings: DataFrame) -> DataFrame:
     # Three tests: the smallest p-value counts three times.
     smallest = F.least(_tail(F.col("uneven")), 2 * _tail(F.col("runs")), 2 * _tail(F.col("serial")))
     return coded.withColumn("p", F.least(F.lit(1.0), 3 * smallest)).select(
-        *strings.columns, "encoding", "least", "p")
+        *strings.columns, "encoding", "p")
 
 
 def keep_random(tested: DataFrame, rate: float = FALSE_REJECTIONS) -> DataFrame:
     """The strings that stay random under false-discovery control within encoding and length."""
-    tested = tested.where(F.length("value") >= F.col("least")) \
+    tested = tested.where("encoding <> 'decimal'") \
         .withColumn("size", F.floor(F.log2(F.length("value").cast("double")))) \
         .withColumn("step", F.floor(-F.log("p") * STEPS))
     # About 1000 counts per group stand for all its strings; p-values are rounded up.

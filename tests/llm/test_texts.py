@@ -199,6 +199,17 @@ def test_few_true_secrets_are_thrown_out(spark):
         assert len(set(secrets) - kept) <= most and len(kept & set(others)) <= 10
 
 
+def test_short_and_one_case_secrets_are_found(spark):
+    rng = random.Random(9)
+    # Made-up tokens: 128 bits without padding, and letters of one case.
+    tokens = [base64.urlsafe_b64encode(rng.randbytes(16)).decode().rstrip("=") for _ in range(100)]
+    for symbols in (secret_scan.LOWER, secret_scan.UPPER):
+        tokens += ["".join(rng.choice(symbols) for _ in range(30)) for _ in range(100)]
+    found = secret_scan.find_secrets(frame(spark, [*enumerate(f"see {t} here" for t in tokens), (500, "see " + "12345" * 4)])).collect()
+    spans = {r["doc_id"]: r["spans"] for r in found}
+    assert sum(spans[i] == f"random:4:{4 + len(t)}" for i, t in enumerate(tokens)) >= 290 and spans[500] == ""
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     assert secret_scan.find_secrets(empty).count() == 0
