@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +42,8 @@ def joined(texts: list[bytes], separator: bytes = b"\n") -> tuple[np.ndarray, np
     data = np.frombuffer(separator.join(texts) + separator, dtype=np.uint8)
     lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)) + len(separator)
     return data, np.concatenate([[0], np.cumsum(lengths)])
+
+
+def one_list(values: pa.Array) -> pa.Array:
+    """An array with a single element, the list of all ``values``."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
