@@ -9,10 +9,10 @@ for the totals of its own different pairs only.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,9 @@ from crease.sources.tables import read_table, stored
 # Added to the ids of the second tokenizer where both stand in one key.
 SECOND = 1 << 24
 # A block ends after this many bytes of text or different windows.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
+# Bytes of text that are split at a time; their tokens take several times as much.
+SLICE_BYTES = 1 << 20
 BLOCK_WINDOWS = 1_000_000
 
 RESULTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -47,6 +49,30 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+# How byte-level vocabularies cut a text before they merge bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def by_ranks(byte_level: str):
+    """The same tokenizer in the tiktoken library, which is three times as fast; None if it has no such form.
+
+    There, of two merges the one with the smaller id comes first.
+    """
+    import tiktoken
+
+    spec = json.loads(byte_level)
+    vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
+    codes = byte_characters()
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+    cut = spec["pre_tokenizer"] or {}
+    if (spec["normalizer"] or cut.get("type") != "ByteLevel" or cut.get("add_prefix_space") or not cut.get("use_regex")
+            or merged != sorted(set(merged)) or min(merged, default=256) < 256 or any(vocabulary.get(c, 256) > 255 for c in codes)):
+        return None
+    special = {t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(codes[c] for c in name): i for name, i in vocabulary.items() if i not in special}
+    return tiktoken.Encoding("byte_level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
 def sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sum of each run of ``values``; the runs end at ``ends``."""
     upto = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[ends]
@@ -65,6 +91,7 @@ class Aligner:
         self.first.encode_special_tokens = True
         self.first.no_truncation()
         self.first.no_padding()
+        self.fast = by_ranks(byte_level)
         self.second = SentencePieceProcessor(model_proto=model)
         codes = byte_characters()
         names = [self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size())]
@@ -86,14 +113,22 @@ class Aligner:
         self.n_links: list[np.ndarray] = []
         self.pairs: list[np.ndarray] = []
 
+    def encode_first(self, text: str) -> np.ndarray | list[int]:
+        """The ids that the byte-level tokenizer gives for ``text``."""
+        if self.fast is not None:
+            try:
+                return self.fast.encode_to_numpy(text, disallowed_special=())
+            except ValueError:  # white space of about a million characters
+                pass
+        return self.first.encode(text, add_special_tokens=False).ids
+
     def split(self, texts: list[str]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
         """Which texts both tokenizers spell in full, and of these the ids and where each text's end."""
         wanted = pa.array([b" " + t.encode() for t in texts], pa.large_binary())
-        found = [[e.ids for e in self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)],
-                 self.second.encode(texts, num_threads=1)]
+        found = [[self.encode_first(" " + t) for t in texts], self.second.encode(texts, num_threads=1)]
         good, out = np.array([t != "" for t in texts], dtype=bool), []
         for meanings, lists in zip(self.meanings, found):
-            ids = np.fromiter(chain.from_iterable(lists), dtype=np.int32)
+            ids = np.concatenate([np.zeros(0, dtype=np.int32), *(np.array(x, dtype=np.int32) for x in lists)])
             counts = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
             _, offsets, data = meanings.take(pa.array(ids)).buffers()
             cuts = np.frombuffer(offsets, dtype=np.int64)[np.concatenate([[0], np.cumsum(counts)])]
@@ -195,7 +230,7 @@ def _blocks(byte_level: str, model: bytes, names: list[str], block_bytes: int):
 
         for batch in batches:
             sizes = batch.column(1).cast(pa.binary()).to_pylist()
-            for start, end in slices(sizes):
+            for start, end in slices(sizes, SLICE_BYTES):
                 part = batch.slice(start, end - start)
                 done.append((part.column(0), *aligner.align(part.column(1).to_pylist())))
                 size += sum(map(len, sizes[start:end]))
