@@ -30,7 +30,7 @@ from crease.sources.tables import read_table, stored
 # Added to the ids of the second tokenizer where both stand in one key.
 SECOND = 1 << 24
 # A block ends after this many bytes of text or different windows.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 # Bytes of text that are split at a time; their tokens take several times as much.
 SLICE_BYTES = 1 << 20
 BLOCK_WINDOWS = 1_000_000

@@ -19,16 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from crease.llm.common import text_column
+from crease.llm.common import slices, text_column
 from crease.sources.tables import read_table
 
 MARK = "▁"
 # Piece types of the model file.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
-# Words encoded as one text, and texts at a time.
+# Words encoded as one text.
 WORDS_PER_TEXT = 2000
-BATCH_TEXTS = 5000
+# Bytes of text encoded at a time; the library needs many times as much for their tokens.
+BATCH_BYTES = 2 << 20
 # Texts decoded at a time to compare them; their pieces take several times their size.
 DECODED_TEXTS = 250
 
@@ -102,6 +103,7 @@ class PieceCoder:
         self.tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARK, "never", split=True)
         found = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(e.ids for e in found), dtype=np.int32)
+        del found  # the encodings take far more memory than their ids
         lengths = np.diff(np.append(np.flatnonzero(self.opens[ids]), len(ids)))
         if len(lengths) != len(words):
             raise ValueError("the model joins words that were to be encoded apart")
@@ -182,8 +184,8 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", carry: l
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = PieceCoder(model)
         for whole in batches:
-            for start in range(0, whole.num_rows, BATCH_TEXTS):
-                batch = whole.slice(start, BATCH_TEXTS)
+            for start, end in slices(whole.column(len(front)).cast(pa.binary()).to_pylist(), BATCH_BYTES):
+                batch = whole.slice(start, end - start)
                 ids, ends, exact = coder.encode(batch.column(len(front)))
                 ends = np.concatenate([[0], ends])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))

@@ -189,11 +189,13 @@ def quality_verdicts(docs: DataFrame, model: QualityModel | None, id_col: str =
     base_failed, kept, probability``.
     """
     front = carry if carry is not None else [id_col]
-    source = docs.select(*(docs[c] for c in front), text_column(docs, text_col, "text_to_judge"))
+    # A text that is returned anyway is sent only once.
+    at = front.index(text_col) if text_col in front and isinstance(docs.schema[text_col].dataType, T.StringType) else len(front)
+    source = docs.select(*(docs[c] for c in front), *([text_column(docs, text_col, "text_to_judge")] if at == len(front) else []))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t.encode() for t in batch.column(len(front)).to_pylist()]
+            texts = [(t or "").encode() for t in batch.column(at).to_pylist()]
             counts = np.array([text_counts(t) for t in texts], dtype=np.int64).reshape(-1, 3)
             chars, symbols = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts), dtype=np.int64)
             for start, end in slices(texts):
@@ -208,7 +210,7 @@ def quality_verdicts(docs: DataFrame, model: QualityModel | None, id_col: str =
                  *map(pa.array, (n_words, chars, symbols, n_lines, n_repeat, failed, ~failed & (good >= threshold), good))],
                 names=out.names)
 
-    out = T.StructType([*source.schema.fields[:-1], *T._parse_datatype_string(
+    out = T.StructType([*source.schema.fields[:len(front)], *T._parse_datatype_string(
         f"{COUNT_COLUMNS}, base_failed boolean, kept boolean, probability double").fields])
     return source.mapInArrow(judge, out)
 

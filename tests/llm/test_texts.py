@@ -88,6 +88,34 @@ def test_pieces_equal_sentencepiece_and_decode(spark):
     assert back == {r["doc_id"]: r["text"] or "" for r in docs.collect()}
 
 
+def test_long_texts_are_encoded_in_small_batches(spark, monkeypatch):
+    sizes = []
+    encode = pieces.PieceCoder.encode
+
+    class Recorder(pieces.PieceCoder):
+        def encode(self, texts):
+            sizes.append(sum(map(len, texts.to_pylist())))
+            return encode(self, texts)
+
+    class Texts:
+        """Runs the encoding of a partition here instead of in a task."""
+        def __init__(self, rows):
+            self.rows = rows
+
+        def mapInArrow(self, work, schema):
+            self.found = pa.Table.from_batches(work(iter([self.rows])))
+
+    long = ["word " * 300_000, "short", "x y " * 200_000, "", "end"]
+    docs = frame(spark, [*enumerate(long)])
+    rows = pa.RecordBatch.from_arrays([pa.array(range(5)), pa.array(long)], names=["doc_id", "text_to_encode"])
+    local = Texts(rows)
+    monkeypatch.setattr(pieces, "PieceCoder", Recorder)
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, work, schema: local.mapInArrow(work, schema))
+    pieces.encode_texts(docs, pieces.default_model(), carry=["doc_id"])
+    assert local.found["doc_id"].to_pylist() == list(range(5)) and all(local.found["exact"].to_pylist())
+    assert max(sizes[1:]) <= pieces.BATCH_BYTES and len(sizes) >= 3
+
+
 def unigram_model():
     from sentencepiece import sentencepiece_model_pb2 as protobuf
 
