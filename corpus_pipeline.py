@@ -1,9 +1,13 @@
 """Prepare a training corpus from the ``documents`` table in five stages.
 
 Each stage takes ``(spark, docs, root)`` and returns a DataFrame, which is stored as
-Parquet and read again as the next stage's documents.  Every stage but the last returns
-the columns of ``documents``.  The first one adds ``row_id``, by which the others tell rows
-apart: a ``doc_id`` may be missing or repeat.
+Parquet and read again as the next stage's documents.  Every stage but the last returns the
+documents' own columns unchanged, whatever their names.  As a ``doc_id`` may be missing or
+repeat, stages tell rows apart by a key column of their own.  The first stage adds it under
+a name that is free and marks it in the schema, by which the others find it.
+
+NULL counts as the empty text, and empty texts are texts like any other: the quality rules
+drop them for having too few words, and a stage used alone treats them as copies of each other.
 """
 
 from __future__ import annotations
@@ -15,38 +19,42 @@ from crease.llm import exact_dedup, mixing, pieces, quality, simhash
 from crease.session import fresh_path
 from crease.sources.tables import read_table
 
-ROW = "row_id"
+# Marks the key column in the schema's metadata, which Parquet files keep.
+ROW_KEY = "corpus_row_key"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules; the classifier learns from ``labels``."""
     model = quality.train_quality(docs, read_table(spark, root, "labels"))
-    return quality.keep_good_rows(docs, model).withColumn(ROW, F.monotonically_increasing_id())
+    good = quality.keep_good_rows(docs, model)
+    return good if row_key(good) else add_row_key(good)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts."""
-    rows = _with_row_ids(spark, docs)
-    found = exact_dedup.exact_duplicates(rows, carry=[ROW])
-    return rows.join(found.where("not kept").select(ROW), ROW, "left_anti").select(docs.columns)
+    rows, key = _keyed(spark, docs)
+    found = exact_dedup.exact_duplicates(rows, carry=[key])
+    return rows.join(found.where("not kept").select(key), key, "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
-    rows = _with_row_ids(spark, docs)
-    found = simhash.near_duplicates(rows, id_col=ROW).join(rows.select(ROW, "doc_id"), ROW)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW))
-    stays = found.groupBy("component_id").agg(first.alias("first")).select(F.col("first")[ROW].alias(ROW))
-    return rows.join(stays, ROW, "left_semi").select(docs.columns)
+    rows, key = _keyed(spark, docs)
+    found = simhash.near_duplicates(rows, id_col=key).select(F.col(key).alias("row"), "component_id")
+    ids = rows.select(F.col(key).alias("row"), F.col("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row"))
+    stays = found.join(ids, "row").groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias(key))
+    return rows.join(stays, key, "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, stored in the order in which training reads the mixed sources."""
-    rows = _with_row_ids(spark, docs)
-    sized = rows.select(ROW, "doc_id", "source", F.length("text").alias("chars"))
-    slots = mixing.mix_sources(sized, mixing.source_weights(docs), size_col="chars", carry=[ROW])
-    placed = rows.join(slots.select(ROW, "slot"), ROW)
-    return placed.orderBy("slot", F.xxhash64("doc_id")).select(docs.columns)
+    rows, key = _keyed(spark, docs)
+    sized = rows.select(F.col(key).alias("row"), "doc_id", "source", F.length("text").alias("chars"))
+    slots = mixing.mix_sources(sized, mixing.source_weights(docs), size_col="chars", carry=["row"])
+    slot = free_name(rows, "slot")
+    placed = rows.join(slots.select(F.col("row").alias(key), F.col("slot").alias(slot)), key)
+    return placed.orderBy(slot, F.xxhash64("doc_id")).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -54,13 +62,32 @@ def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return pieces.encode_texts(docs, pieces.default_model(), carry=["doc_id", "lang", "source"])
 
 
-def _with_row_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored number for each row, which stays the same when it is read again."""
-    if ROW in docs.columns:
-        return docs
-    path = fresh_path(spark, "corpus", "rows")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def row_key(docs: DataFrame) -> str | None:
+    """The column that an earlier stage marked as the rows' key."""
+    return next((f.name for f in docs.schema.fields if f.metadata.get(ROW_KEY)), None)
+
+
+def add_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row; it lasts once the rows are stored."""
+    name = free_name(docs, "row_key")
+    return docs.withColumn(name, F.monotonically_increasing_id()).withMetadata(name, {ROW_KEY: True})
+
+
+def _keyed(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a stored key for each row, and the key's name."""
+    if row_key(docs) is None:
+        path = fresh_path(spark, "corpus", "rows")
+        add_row_key(docs).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs, row_key(docs)
 
 
 STAGES = [
