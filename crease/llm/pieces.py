@@ -66,7 +66,8 @@ def build_tokenizer(model: bytes):
             halves = [(piece[:i], piece[i:]) for i in range(1, len(piece))]
             merges += sorted((h for h in halves if h[0] in normal and h[1] in normal),
                              key=lambda h: (ids[h[0]], ids[h[1]]))
-        core = models.BPE(ids, merges, unk_token=pieces[unknown].piece, fuse_unk=True, byte_fallback=fallback)
+        # Every different word is encoded once per batch, so a cache would only take memory (it is never freed).
+        core = models.BPE(ids, merges, cache_capacity=0, unk_token=pieces[unknown].piece, fuse_unk=True, byte_fallback=fallback)
     out = Tokenizer(core)
     steps = []
     if rules.precompiled_charsmap:
