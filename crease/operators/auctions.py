@@ -39,6 +39,12 @@ def latest_sales_by_folded_name(sales: DataFrame, before_year: int | None = None
     return latest_sales(rows, key="name", exclude_year=exclude_year)
 
 
+def sales_by_year(sales: DataFrame) -> DataFrame:
+    """One sale per year and lower-cased ``name`` (greater amount first); sales without a year are left out."""
+    rows = sales.where(F.col("year").isNotNull()).withColumn("name", fold_case("player"))
+    return first_by(rows, ["year", "name"], SALE_TIE_BREAK, ["player", "role", "amount", "team", "player_origin"])
+
+
 def sales_in_year(sales: DataFrame, year: int = PREDICTION_YEAR) -> DataFrame:
     """One sale per lower-cased name within ``year`` (greater amount first)."""
     rows = (sales.where(F.col("year") == F.lit(year))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.scalars import (clean_score, figure_part, is_not_out,
@@ -41,6 +41,14 @@ def _dedup(seasons: DataFrame, through: int | None, columns: list[str]) -> DataF
     return rows.select("source_file", "id", *columns).dropDuplicates()
 
 
+def _batting_totals(seasons: DataFrame, through: int | None, keys: list[str]) -> DataFrame:
+    """Batting sums and best score per ``keys``."""
+    rows = _dedup(seasons, through, [*keys, "highest_score", *[c for c, _ in BATTING_SUMS]])
+    aggs = [F.sum(src).cast("long").alias(dst) for src, dst in BATTING_SUMS]
+    aggs.append(F.max(clean_score("highest_score")).alias("highest_score"))
+    return rows.groupBy(*keys).agg(*aggs)
+
+
 def batting_careers(seasons: DataFrame, through: int | None = 2021) -> DataFrame:
     """One career per exact player spelling from batting seasons up to ``through``.
 
@@ -48,11 +56,7 @@ def batting_careers(seasons: DataFrame, through: int | None = 2021) -> DataFrame
     removed; ``average`` divides runs by matches (not dismissals) and
     ``strike_rate`` is runs per hundred balls.  Ratios are NULL on a zero divisor.
     """
-    needed = ["player", "highest_score", *[c for c, _ in BATTING_SUMS]]
-    rows = _dedup(seasons, through, needed)
-    aggs = [F.sum(src).cast("long").alias(dst) for src, dst in BATTING_SUMS]
-    aggs.append(F.max(clean_score("highest_score")).alias("highest_score"))
-    careers = rows.groupBy("player").agg(*aggs)
+    careers = _batting_totals(seasons, through, ["player"])
     return careers.select(
         "player", "matches", "innings", "number_of_not_outs", "tot_runs",
         "highest_score", "tot_balls_faced", "number_of_hundreds",
@@ -76,14 +80,8 @@ def best_match_wickets(figures: Column, season: Column, player: Column,
     return F.when((best > 10) | ((best > 5) & not_exempt), second).otherwise(best)
 
 
-def bowling_careers(seasons: DataFrame, through: int | None = 2022,
-                    exempt: Iterable[str] = ()) -> DataFrame:
-    """One career per exact player spelling from bowling seasons up to ``through``.
-
-    Balls are overs times six read as a plain decimal, rounded per season row.
-    Four- and five-wicket hauls and best-match wickets take the best season.
-    ``average`` is runs per wicket and ``strike_rate`` balls per wicket.
-    """
+def _bowling_totals(seasons: DataFrame, through: int | None, exempt: Iterable[str], keys: list[str]) -> DataFrame:
+    """Bowling sums and best values per ``keys``."""
     needed = ["player", "season", "matches", "innings", "number_of_overs", "runs",
               "wickets", "best_bowling_figures", "number_of_four_fers",
               "number_of_five_fers"]
@@ -93,7 +91,7 @@ def bowling_careers(seasons: DataFrame, through: int | None = 2022,
         best_match_wickets(F.col("best_bowling_figures"), F.col("season"),
                            F.col("player"), exempt).alias("best"),
     )
-    careers = rows.groupBy("player").agg(
+    return rows.groupBy(*keys).agg(
         F.sum("matches").cast("long").alias("matches"),
         F.sum("innings").cast("long").alias("innings"),
         F.sum("number_of_overs").cast("decimal(28,1)").alias("number_of_overs"),
@@ -104,6 +102,17 @@ def bowling_careers(seasons: DataFrame, through: int | None = 2022,
         F.max("best").alias("max_number_of_wickets_per_match"),
         F.sum("balls").cast("long").alias("number_of_balls_bowled"),
     )
+
+
+def bowling_careers(seasons: DataFrame, through: int | None = 2022,
+                    exempt: Iterable[str] = ()) -> DataFrame:
+    """One career per exact player spelling from bowling seasons up to ``through``.
+
+    Balls are overs times six read as a plain decimal, rounded per season row.
+    Four- and five-wicket hauls and best-match wickets take the best season.
+    ``average`` is runs per wicket and ``strike_rate`` balls per wicket.
+    """
+    careers = _bowling_totals(seasons, through, exempt, ["player"])
     return careers.select(
         "*",
         safe_ratio("runs", "wickets").alias("average"),
@@ -111,6 +120,36 @@ def bowling_careers(seasons: DataFrame, through: int | None = 2022,
     )
 
 
+# Career columns that take the best season; the others add up.
+BEST_VALUES = {"highest_score", "number_of_four_fers", "number_of_five_fers", "max_number_of_wickets_per_match"}
+
+
+def running_careers(batting_seasons: DataFrame, bowling_seasons: DataFrame,
+                    exempt: Iterable[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Batting and bowling careers as they stood after each season a player appeared in.
+
+    Both have the columns of ``batting_careers`` and ``bowling_careers`` with ``season``.
+    Totals are taken per season first, so the running sums go over one row per player and
+    season, and one pass over the seasons serves every year.
+    """
+    keys = ["player", "season"]
+    sides = [_batting_totals(batting_seasons, None, keys), _bowling_totals(bowling_seasons, None, exempt, keys)]
+    columns = [[c for c in side.columns if c not in keys] for side in sides]
+    # A season in one table only still carries the other career on.
+    both = sides[0].select(*keys, F.struct(*columns[0]).alias("side0")).join(
+        sides[1].select(*keys, F.struct(*columns[1]).alias("side1")), keys, "full")
+    so_far = Window.partitionBy("player").orderBy("season").rowsBetween(Window.unboundedPreceding, 0)
+    careers = []
+    for i, names in enumerate(columns):
+        total = [(F.max if c in BEST_VALUES else F.sum)(f"side{i}.{c}").over(so_far).cast(sides[i].schema[c].dataType).alias(c) for c in names]
+        careers.append(both.select(*keys, F.max(F.col(f"side{i}").isNotNull()).over(so_far).alias("begun"), *total)
+                       .where("begun").drop("begun"))
+    return (careers[0].select("*", safe_ratio("tot_runs", "matches").alias("average"),
+                              safe_ratio("tot_runs", "tot_balls_faced", 100.0).alias("strike_rate")),
+            careers[1].select("*", safe_ratio("runs", "wickets").alias("average"),
+                              safe_ratio("number_of_balls_bowled", "wickets").alias("strike_rate")))
+
+
 def balls_bowled(seasons: DataFrame) -> DataFrame:
     """Balls per bowling season row, one row per ``(source_file, id)``."""
     return (seasons.select("source_file", "id", "number_of_overs")

@@ -23,8 +23,8 @@ ZERO_FILLED_NUMERIC = (
 )
 
 
-def merge_careers(batting: DataFrame, bowling: DataFrame) -> DataFrame:
-    """Full outer merge of batting and bowling careers on the exact spelling.
+def merge_careers(batting: DataFrame, bowling: DataFrame, keys: tuple[str, ...] = ("player",)) -> DataFrame:
+    """Full outer merge of batting and bowling careers on the exact spelling (and further ``keys``).
 
     Colliding names are prefixed (``batting_average``, ``bowling_strike_rate``),
     every numeric NULL becomes 0, overs become a double, and ``total_matches`` /
@@ -32,7 +32,7 @@ def merge_careers(batting: DataFrame, bowling: DataFrame) -> DataFrame:
     ``in_bowling`` say which careers exist.
     """
     bat = batting.select(
-        "player",
+        *keys,
         F.col("matches").alias("bat_matches"), F.col("innings").alias("bat_innings"),
         "number_of_not_outs", "tot_runs", "highest_score", "tot_balls_faced",
         "number_of_hundreds", "number_of_fifties", "number_of_fours", "number_of_sixes",
@@ -40,7 +40,7 @@ def merge_careers(batting: DataFrame, bowling: DataFrame) -> DataFrame:
         F.col("strike_rate").alias("batting_strike_rate"),
         F.lit(True).alias("in_batting"))
     bowl = bowling.select(
-        "player",
+        *keys,
         F.col("matches").alias("bowl_matches"), F.col("innings").alias("bowl_innings"),
         F.col("number_of_overs").cast("double").alias("number_of_overs"),
         "runs", "wickets", "number_of_four_fers", "number_of_five_fers",
@@ -48,12 +48,12 @@ def merge_careers(batting: DataFrame, bowling: DataFrame) -> DataFrame:
         F.col("average").alias("bowling_average"),
         F.col("strike_rate").alias("bowling_strike_rate"),
         F.lit(True).alias("in_bowling"))
-    merged = bat.join(bowl, "player", "full")
+    merged = bat.join(bowl, list(keys), "full")
     zero = lambda c: F.coalesce(F.col(c), F.lit(0).cast(merged.schema[c].dataType))
     filled = [zero(c).alias(c) for c in ZERO_FILLED_NUMERIC
               if c not in ("total_matches", "total_innings")]
     return merged.select(
-        "player",
+        *keys,
         F.coalesce("in_batting", F.lit(False)).alias("in_batting"),
         F.coalesce("in_bowling", F.lit(False)).alias("in_bowling"),
         *filled,
