@@ -22,7 +22,7 @@ from crease.session import fresh_path
 from crease.sources.tables import read_table
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -32,7 +32,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _append_missing(spark: SparkSession, path: str, rows: DataFrame) -> None:
     """Append the distinct ``rows`` that the table at ``path`` lacks."""
     rows = rows.distinct()
-    if _exists(spark, path):
+    if path_exists(spark, path):
         # A stopped first write may have left a folder without any row.
         stored = spark.read.schema(rows.schema).parquet(path)
         same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(stored[c]) for c in rows.columns])
@@ -51,7 +51,7 @@ def seed_history(spark: SparkSession, history_path: str, seasons: DataFrame, bef
 
     A finished history is left as it is; one whose first write was stopped is completed.
     """
-    if not _exists(spark, f"{history_path}/_SUCCESS"):
+    if not path_exists(spark, f"{history_path}/_SUCCESS"):
         _append_missing(spark, history_path, seasons.where(F.col("season") < F.lit(before)))
 
 
