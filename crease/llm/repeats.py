@@ -141,7 +141,7 @@ def _cut_out(length: int):
             out = []
             for text, runs in zip(batch["text"], batch["runs"]):
                 left, at, removed, spans = [], 0, 0, 0
-                for first, last in sorted((r["first"], r["last"]) for r in runs):
+                for first, last in sorted((r["first"], r["last"]) for r in ([] if runs is None else runs)):
                     end = last + length
                     if first > at or not spans:
                         left.append(text[at:first])
@@ -163,7 +163,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     all strings are judged on the texts as given.  Equal texts remove each other.
 
     Returns ``<id_col>, n_bytes, n_removed, n_spans, kept_sha256, kept_text``, where
-    ``n_spans`` counts the removed runs and ``kept_text`` is binary, NULL if nothing was removed.
+    ``n_spans`` counts the removed runs.  ``kept_sha256`` is the digest of the bytes left;
+    in ``kept_text`` a character that lost some of its bytes is replaced.
     """
     spark = docs.sparkSession
     texts = docs.select(docs[id_col].alias("id"), text_column(docs, text_col).cast("binary").alias("text"))
@@ -192,23 +193,28 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     often = crowded.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
     crowded = (crowded.join(often, "string").groupBy("anchor", "digest")
                .agg(F.collect_list(F.struct(F.col("at").alias("first"), F.col("at").alias("last"))).alias("runs")))
-    whole = variants.where("copies > 1").select("anchor", "digest", F.array(
+    copied = variants.where("copies > 1").select("anchor", "digest", F.array(
         F.struct(F.lit(0).alias("first"), (F.col("size") - 1).alias("last"))).alias("runs"))
-    repeats = whole.union(usual.union(crowded).where(F.size("runs") > 0))
+    repeats = copied.union(usual.union(crowded).where(F.size("runs") > 0))
 
     runs = (segments.join(repeats, ["anchor", "digest"]).select("key", "start", F.explode("runs").alias("run"))
             .groupBy("key").agg(F.collect_set(F.struct(
                 (F.col("start") + F.col("run.first")).alias("first"), (F.col("start") + F.col("run.last")).alias("last"))).alias("runs"))
             .checkpoint())
     touched = bitmap(runs.select(place("key").alias("place")), "place", MAP_BITS, stored=True)
-    results = (long.where(has_bit(touched, place("key"))).dropDuplicates(["key"]).join(runs, "key")
+    has_runs = (F.length("text") >= length) & has_bit(touched, place("key"))
+    results = (texts.where(has_runs).select("key", "text").dropDuplicates(["key"]).join(runs, "key", "left")
                .mapInPandas(_cut_out(length), "n_removed long, n_spans long, left binary, key binary"))
-    return texts.select("id", "key", F.length("text").cast("long").alias("n_bytes")).join(results, "key", "left").select(
-        F.col("id").alias(id_col), "n_bytes", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
-        F.coalesce(F.sha2("left", 256), F.lower(F.hex("key"))).alias("kept_sha256"), F.col("left").alias("kept_text"))
+    # Only texts that may have lost something are shuffled.
+    cut = texts.where(has_runs).select("id", "key", F.length("text").alias("n_bytes")).join(results, "key").select(
+        "id", "n_bytes", "n_removed", "n_spans", F.sha2("left", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("left").cast("string")).alias("kept_text"))
+    whole = texts.where(~has_runs).select(
+        "id", F.length("text"), F.lit(0).cast("long"), F.lit(0).cast("long"), F.lower(F.hex("key")), F.col("text").cast("string"))
+    return cut.union(whole).select(F.col("id").alias(id_col), F.col("n_bytes").cast("long").alias("n_bytes"),
+                                   "n_removed", "n_spans", "kept_sha256", "kept_text")
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """Repeated passages of the whole ``documents`` table: counts and digests of what is left."""
-    return remove_repeats(read_table(spark, root, "documents")).drop("kept_text")
+    """The whole ``documents`` table without its repeated passages."""
+    return remove_repeats(read_table(spark, root, "documents"))
