@@ -160,32 +160,31 @@ def _files(spark: SparkSession, archive: str) -> DataFrame:
 def read_captures(spark: SparkSession, archive: str, index: str) -> DataFrame:
     """Every indexed record, its payload checked: ``key, page_id, digest, type, refers_to, size, payload``.
 
-    Index lines meet their archive file and each payload is read at its byte range.  A
-    revisit has no payload of its own (NULL).  Damaged payloads are an error.
+    Payloads are checked where the archive files are read, then meet their index lines; a
+    caller that does not select them has none shuffled.  A revisit has no payload of its own
+    (NULL).  Damaged payloads are an error.
     """
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for block in batch["lines"]:
                 yield unpack(block)
 
-    def squeeze(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(content=[zlib.compress(c, 1) for c in batch["content"]])
-
-    def fetch(found: pd.DataFrame, file: pd.DataFrame) -> pd.DataFrame:
-        data = zlib.decompress(file["content"].iloc[0])
-        payloads = []
-        for line in found.itertuples():
-            payload = read_record(data[line.start:line.start + line.length])[1]
-            if line.type == "response" and b32encode(sha1(payload).digest()).decode() != line.digest:
-                raise ValueError(f"damaged record of page {line.page_id}")
-            payloads.append(payload.decode() if line.type == "response" else None)
-        return found.drop(columns=["file", "start", "length"]).assign(payload=payloads)
+    def payloads(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in files:
+            for path, data in zip(batch["path"], batch["content"]):
+                at, found = 0, []
+                while at < len(data):
+                    headers, payload, end = read_record(data, at)
+                    response = headers["WARC-Type"] == "response"
+                    if response and b32encode(sha1(payload).digest()).decode() != headers["WARC-Payload-Digest"].removeprefix("sha1:"):
+                        raise ValueError(f"damaged record at byte {at} of {path}")
+                    found.append((path, at, payload.decode() if response else None))
+                    at = end
+                yield pd.DataFrame(found, columns=["path", "at", "payload"])
 
     entries = spark.read.parquet(f"{index}/blocks").select("lines").mapInPandas(lines, LINE)
-    files = _files(spark, archive).mapInPandas(squeeze, "path string, content binary")
-    return entries.groupBy("file").cogroup(files.groupBy("path")).applyInPandas(
-        fetch, ", ".join(LINE.split(", ")[:6]) + ", payload string")
+    records = _files(spark, archive).mapInPandas(payloads, "path string, at long, payload string")
+    return entries.join(records, (F.col("file") == F.col("path")) & (F.col("start") == F.col("at"))).select(*FIELDS[:6], "payload")
 
 
 def find_captures(spark: SparkSession, index: str, url: str) -> list[dict]:

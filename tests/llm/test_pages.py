@@ -2,6 +2,10 @@
 
 import base64
 import hashlib
+import os
+from glob import glob
+
+import pytest
 
 from crease.llm.url_filter import PAGE_RULES, Cascade, filter_urls
 from crease.llm.warc import find_captures, read_captures, read_range, write_archive, write_index
@@ -45,3 +49,18 @@ def test_archive_round_trip(spark, workdir):
     headers, payload = read_range(spark, line["file"], line["start"], line["length"])
     assert headers["WARC-Target-URI"] == rows[5][1] and payload == html[5].encode()
     assert find_captures(spark, index, "http://none.example.com/") == []
+
+
+def test_damaged_payloads_are_found(spark, workdir):
+    pages = spark.createDataFrame([(1, "http://a.org/", "some text")], "page_id long, url string, html string")
+    write_archive(pages.coalesce(1), f"{workdir}/warc")
+    write_index(spark, f"{workdir}/warc", f"{workdir}/index")
+    # The text is changed on purpose.
+    file, = (f for f in glob(f"{workdir}/warc/part-*") if "some text" in open(f, newline="").read())
+    data = open(file, "rb").read().replace(b"some text", b"sama text")
+    damaged = f"{workdir}/damaged"
+    os.mkdir(damaged)
+    with open(f"{damaged}/part-0", "wb") as out:
+        out.write(data)
+    with pytest.raises(Exception, match="damaged record"):
+        read_captures(spark, damaged, f"{workdir}/index").collect()
