@@ -41,7 +41,7 @@ def _dedup(seasons: DataFrame, through: int | None, columns: list[str]) -> DataF
     return rows.select("source_file", "id", *columns).dropDuplicates()
 
 
-def _batting_totals(seasons: DataFrame, through: int | None, keys: list[str]) -> DataFrame:
+def batting_totals(seasons: DataFrame, through: int | None, keys: list[str]) -> DataFrame:
     """Batting sums and best score per ``keys``."""
     rows = _dedup(seasons, through, [*keys, "highest_score", *[c for c, _ in BATTING_SUMS]])
     aggs = [F.sum(src).cast("long").alias(dst) for src, dst in BATTING_SUMS]
@@ -56,8 +56,12 @@ def batting_careers(seasons: DataFrame, through: int | None = 2021) -> DataFrame
     removed; ``average`` divides runs by matches (not dismissals) and
     ``strike_rate`` is runs per hundred balls.  Ratios are NULL on a zero divisor.
     """
-    careers = _batting_totals(seasons, through, ["player"])
-    return careers.select(
+    return batting_rates(batting_totals(seasons, through, ["player"]))
+
+
+def batting_rates(totals: DataFrame) -> DataFrame:
+    """Batting careers from their totals."""
+    return totals.select(
         "player", "matches", "innings", "number_of_not_outs", "tot_runs",
         "highest_score", "tot_balls_faced", "number_of_hundreds",
         "number_of_fifties", "number_of_fours", "number_of_sixes",
@@ -80,7 +84,7 @@ def best_match_wickets(figures: Column, season: Column, player: Column,
     return F.when((best > 10) | ((best > 5) & not_exempt), second).otherwise(best)
 
 
-def _bowling_totals(seasons: DataFrame, through: int | None, exempt: Iterable[str], keys: list[str]) -> DataFrame:
+def bowling_totals(seasons: DataFrame, through: int | None, exempt: Iterable[str], keys: list[str]) -> DataFrame:
     """Bowling sums and best values per ``keys``."""
     needed = ["player", "season", "matches", "innings", "number_of_overs", "runs",
               "wickets", "best_bowling_figures", "number_of_four_fers",
@@ -112,8 +116,12 @@ def bowling_careers(seasons: DataFrame, through: int | None = 2022,
     Four- and five-wicket hauls and best-match wickets take the best season.
     ``average`` is runs per wicket and ``strike_rate`` balls per wicket.
     """
-    careers = _bowling_totals(seasons, through, exempt, ["player"])
-    return careers.select(
+    return bowling_rates(bowling_totals(seasons, through, exempt, ["player"]))
+
+
+def bowling_rates(totals: DataFrame) -> DataFrame:
+    """Bowling careers from their totals."""
+    return totals.select(
         "*",
         safe_ratio("runs", "wickets").alias("average"),
         safe_ratio("number_of_balls_bowled", "wickets").alias("strike_rate"),
@@ -124,6 +132,12 @@ def bowling_careers(seasons: DataFrame, through: int | None = 2022,
 BEST_VALUES = {"highest_score", "number_of_four_fers", "number_of_five_fers", "max_number_of_wickets_per_match"}
 
 
+def add_totals(parts: DataFrame) -> DataFrame:
+    """One row per player from totals of different seasons."""
+    total = lambda c: (F.max if c in BEST_VALUES else F.sum)(c).cast(parts.schema[c].dataType).alias(c)
+    return parts.groupBy("player").agg(*(total(c) for c in parts.columns if c != "player"))
+
+
 def running_careers(batting_seasons: DataFrame, bowling_seasons: DataFrame,
                     exempt: Iterable[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Batting and bowling careers as they stood after each season a player appeared in.
@@ -133,7 +147,7 @@ def running_careers(batting_seasons: DataFrame, bowling_seasons: DataFrame,
     season, and one pass over the seasons serves every year.
     """
     keys = ["player", "season"]
-    sides = [_batting_totals(batting_seasons, None, keys), _bowling_totals(bowling_seasons, None, exempt, keys)]
+    sides = [batting_totals(batting_seasons, None, keys), bowling_totals(bowling_seasons, None, exempt, keys)]
     columns = [[c for c in side.columns if c not in keys] for side in sides]
     # A season in one table only still carries the other career on.
     both = sides[0].select(*keys, F.struct(*columns[0]).alias("side0")).join(

@@ -1,11 +1,13 @@
 """Incremental career refresh: append one season's batch to the stored history and
-rebuild careers.
+add it to the stored totals of every player.
 
 The history is a Parquet table partitioned by ``season`` below a folder the caller
 owns.  A batch appends only the rows its season does not hold yet (a null-safe
 anti-join on every column against that season's partition), so running the same
 batch twice, or again after a stop part-way through, adds nothing the second time
-and never removes stored data.  Each refresh writes the career tables as a new
+and never removes stored data.  Totals are stored with the season they reach to; a refresh
+starts from the newest that end before its season and reads only the later partitions of
+the history, so it does not grow with the seasons stored.  Each refresh writes the career tables as a new
 version folder; readers take the newest.
 """
 
@@ -17,9 +19,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators.careers import batting_careers, bowling_careers
+from crease.operators.careers import add_totals, batting_rates, batting_totals, bowling_rates, bowling_totals
 from crease.session import fresh_path
-from crease.sources.tables import read_table
+from crease.sources.tables import read_table, stored
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -62,6 +64,34 @@ def latest_version(spark: SparkSession, folder: str) -> DataFrame:
     return table.where(F.col("version") == F.lit(newest)).drop("version")
 
 
+TOTALS = {"batting": lambda rows: batting_totals(rows, None, ["player"]),
+          "bowling": lambda rows: bowling_totals(rows, None, (), ["player"])}
+RATES = {"batting": batting_rates, "bowling": bowling_rates}
+
+
+def totals_through(spark: SparkSession, folder: str, name: str, season: int) -> DataFrame:
+    """Totals per player through ``season``: the newest stored ones that end before it, and the seasons since."""
+    history, path = spark.read.parquet(f"{folder}/{name}_history"), f"{folder}/{name}_totals"
+    newest = None
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        kept = spark.read.parquet(path)
+        # Both are partition columns, so only folder names are read.
+        newest = kept.where(F.col("through") < season).agg(F.max(F.struct("through", "version"))).first()[0]
+    since = history.where(F.col("season") <= season)
+    if newest is None:
+        return TOTALS[name](since)
+    before = kept.where((F.col("through") == newest["through"]) & (F.col("version") == newest["version"])).drop("through", "version")
+    return add_totals(before.unionByName(TOTALS[name](since.where(F.col("season") > newest["through"]))))
+
+
+def store_totals(spark: SparkSession, folder: str, name: str, season: int, version: str) -> DataFrame:
+    """Store the totals through ``season`` for later refreshes; returns them."""
+    totals = stored(totals_through(spark, folder, name, season), fresh_path(spark, "career_totals"))
+    (totals.withColumns({"through": F.lit(season), "version": F.lit(version)})
+     .write.mode("append").partitionBy("through", "version").parquet(f"{folder}/{name}_totals"))
+    return totals
+
+
 def refresh_careers(spark: SparkSession, folder: str, batting: DataFrame, bowling: DataFrame,
                     season: int) -> DataFrame:
     """Append ``season`` to both histories under ``folder`` and write new career versions.
@@ -71,10 +101,9 @@ def refresh_careers(spark: SparkSession, folder: str, batting: DataFrame, bowlin
     for name, rows in (("batting", batting), ("bowling", bowling)):
         append_season(spark, f"{folder}/{name}_history", rows, season)
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    bat_hist = spark.read.parquet(f"{folder}/batting_history")
-    bowl_hist = spark.read.parquet(f"{folder}/bowling_history")
-    batting_careers(bat_hist, season).orderBy("player").write.parquet(f"{folder}/batting_careers/version={stamp}")
-    bowling_careers(bowl_hist, season).orderBy("player").write.parquet(f"{folder}/bowling_careers/version={stamp}")
+    for name, rates in RATES.items():
+        totals = store_totals(spark, folder, name, season, stamp)
+        rates(totals).orderBy("player").write.parquet(f"{folder}/{name}_careers/version={stamp}")
     return spark.read.parquet(f"{folder}/bowling_careers/version={stamp}")
 
 
@@ -90,5 +119,8 @@ def career_incremental_refresh(spark: SparkSession, root: str, season: int = 202
     bowling = read_table(spark, root, "bowling_seasons")
     seed_history(spark, f"{folder}/batting_history", batting, season)
     seed_history(spark, f"{folder}/bowling_history", bowling, season)
+    for name in RATES:
+        if not path_exists(spark, f"{folder}/{name}_totals/_SUCCESS"):
+            store_totals(spark, folder, name, season - 1, "seed")
     refresh_careers(spark, folder, batting, bowling, season)
     return refresh_careers(spark, folder, batting, bowling, season)
