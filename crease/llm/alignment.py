@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import cached_property
 from hashlib import sha256
 
 import numpy as np
@@ -85,16 +86,13 @@ class Aligner:
     def __init__(self, byte_level: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
         from sentencepiece import sentencepiece_model_pb2 as protobuf
-        from tokenizers import Tokenizer
 
-        self.first = Tokenizer.from_str(byte_level)
-        self.first.encode_special_tokens = True
-        self.first.no_truncation()
-        self.first.no_padding()
-        self.fast = by_ranks(byte_level)
+        self.byte_level, self.fast = byte_level, by_ranks(byte_level)
         self.second = SentencePieceProcessor(model_proto=model)
         codes = byte_characters()
-        names = [self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size())]
+        spec = json.loads(byte_level)
+        listed = {i: name for name, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        names = [listed.get(i, "") for i in range(max(listed) + 1)]
         first = [bytes(codes[c] for c in n) if all(c in codes for c in n) else n.encode() for n in names]
         second = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(MARK, " ").encode()
                   for p in protobuf.ModelProto.FromString(model).pieces]
@@ -113,6 +111,17 @@ class Aligner:
         self.n_links: list[np.ndarray] = []
         self.pairs: list[np.ndarray] = []
 
+    @cached_property
+    def first(self):
+        """The byte-level tokenizer itself, built when the faster form cannot be used."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self.byte_level)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode_first(self, text: str) -> np.ndarray | list[int]:
         """The ids that the byte-level tokenizer gives for ``text``."""
         if self.fast is not None:
