@@ -253,16 +253,6 @@ def _blocks(byte_level: str, model: bytes, names: list[str], block_bytes: int):
     return align
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different pairs of each block, one row each."""
-    for batch in batches:
-        for block, pairs, links in zip(*(batch.column(i) for i in range(3))):
-            keys = pairs.values.to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(keys), block.as_py())), pa.array((keys >> 32).astype(np.int32)),
-                 pa.array(keys.astype(np.int32)), links.values], names=["block", "a", "b", "links"])
-
-
 def _finish(names: list[str]):
     """Rows of a block's texts, given the corpus-wide counts of its pairs."""
     def finish(blocks: pa.Table, totals: pa.Table) -> pa.Table:
@@ -295,9 +285,12 @@ def align_tokenizers(docs: DataFrame, byte_level: str, model: bytes, id_col: str
     kinds = {"ids": source.schema[0].dataType, **dict.fromkeys([*RESULTS, "n_windows"], T.LongType()), "digests": T.StringType(),
              "sequence": T.IntegerType(), "pairs": T.LongType(), "links": T.LongType(), "places": T.IntegerType(), "ends": T.LongType()}
     schema = T.StructType([T.StructField("block", T.LongType()), *(T.StructField(c, T.ArrayType(t)) for c, t in kinds.items())])
-    blocks = stored(source.mapInArrow(_blocks(byte_level, model, schema.names, block_bytes), schema), fresh_path(spark, "alignment"))
+    blocks = stored(source.mapInArrow(_blocks(byte_level, model, schema.names, block_bytes), schema), fresh_path(spark, "alignment"), group_rows=1)
 
-    asked = blocks.select("block", "pairs", "links").mapInArrow(_pairs, "block long, a int, b int, links long")
+    # The different pairs of each block, one row each.  The alias makes the block's number a column
+    # of its own, so that the result can meet ``blocks`` again.
+    asked = blocks.select("block", F.explode(F.arrays_zip("pairs", "links")).alias("x")).select(
+        F.col("block").alias("block"), F.shiftright("x.pairs", 32).cast("int").alias("a"), F.col("x.pairs").bitwiseAND(0xFFFFFFFF).cast("int").alias("b"), "x.links")
     counts = asked.groupBy("a", "b").agg(F.sum("links").alias("count"))
     # At most one row per entry of the second vocabulary.
     most = F.broadcast(counts.groupBy("b").agg(F.max("count").alias("most")))

@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
+from glob import glob
 from hashlib import sha256
 
 import pytest
+from pyarrow import parquet
 
 from crease.llm import alignment, manifest, token_counts
 from crease.llm.pieces import default_model
+from crease.sources.tables import stored
 
 CLASHING = "doc_id long, text string, digest string, n_tokens string, tree string"
 
@@ -88,6 +91,12 @@ def test_alignment_equals_plain_comparison(spark):
     assert alignment.align_tokenizers(frame(spark, []), alignment.default_byte_level(), default_model()).count() == 0
 
 
+def test_large_rows_are_stored_one_by_one(spark, workdir):
+    kept = stored(spark.range(9).coalesce(1), f"{workdir}/rows", group_rows=1)
+    file, = glob(f"{workdir}/rows/*.parquet")
+    assert kept.count() == 9 and parquet.ParquetFile(file).num_row_groups == 9
+
+
 # ---- manifest ----------------------------------------------------------------------------
 
 def digest(*parts):
