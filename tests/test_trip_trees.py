@@ -5,9 +5,10 @@ import shutil
 from glob import glob
 
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from crease.operators import models
+from crease.operators import models, tree_sums
 from crease.operators.route_means import FOLDS, LEAN, RouteMeans, fit_route_means
 from crease.plans import trip_models
 
@@ -48,3 +49,16 @@ def test_saved_model_keeps_its_error(spark, data_dir, workdir):
     shutil.copytree(saved, f"{workdir}/elsewhere")
     scored = trip_models.predict_routes(spark, f"{workdir}/elsewhere", valid)
     assert models.rmse(scored, "duration") == pytest.approx(out["valid_rmse"], rel=1e-9)
+
+
+def test_sums_fit_as_the_rows_do(spark):
+    # Made-up trips: minutes depend on two whole-numbered features.
+    rows = spark.range(4000).selectExpr("cast(id % 7 as double) AS a", "cast(id % 11 as double) AS b", "id").selectExpr(
+        "a", "b", "5 + 3 * a + a * b + (id % 5) / 10 AS duration")
+    encoded = tree_sums.step_encoder(rows, ["a", "b"]).transform(rows)
+    sums = tree_sums.summed(encoded, ["a", "b"], "duration")
+    assert sums.count() == 77
+    plain = DecisionTreeRegressor(labelCol="duration", maxDepth=6, minInstancesPerNode=60).fit(encoded)
+    short = DecisionTreeRegressor(weightCol="n", **tree_sums.leaf_settings(4000, 60, 6)).fit(sums)
+    assert short.numNodes == plain.numNodes > 20
+    assert tree_sums.rmse(short.transform(sums)) == pytest.approx(models.rmse(plain.transform(encoded), "duration"), rel=1e-9)
