@@ -62,3 +62,15 @@ def test_sums_fit_as_the_rows_do(spark):
     short = DecisionTreeRegressor(weightCol="n", **tree_sums.leaf_settings(4000, 60, 6)).fit(sums)
     assert short.numNodes == plain.numNodes > 20
     assert tree_sums.rmse(short.transform(sums)) == pytest.approx(models.rmse(plain.transform(encoded), "duration"), rel=1e-9)
+
+
+def test_errors_per_round_count_every_row(spark):
+    # Made-up trips: the two features add up, and equal ones differ in their minutes.
+    rows = spark.range(2000).selectExpr("cast(id % 7 as double) AS a", "cast(id % 13 as double) AS b", "id").selectExpr(
+        "a", "b", "5 + 3 * a + b + (id % 5) AS duration")
+    encoded = tree_sums.step_encoder(rows, ["a", "b"]).transform(rows).withColumn("label", F.col("duration").cast("double"))
+    sums = tree_sums.summed(encoded, ["a", "b"], "label")
+    params = {"stepSize": 0.4}
+    plain = models.fit_boosted(encoded, encoded, {**params, "maxDepth": 2, "minInstancesPerNode": 40}, 4, 3)
+    short = models.fit_boosted(sums, sums, {**params, **tree_sums.leaf_settings(2000, 40, 2)}, 4, 3, weight="n")
+    assert short.curve == pytest.approx(plain.curve, rel=1e-6) and short.best_round == plain.best_round == 3
