@@ -5,7 +5,7 @@ import shutil
 from glob import glob
 
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from crease.operators import models, tree_sums
@@ -64,6 +64,21 @@ def test_sums_fit_as_the_rows_do(spark):
     assert tree_sums.rmse(short.transform(sums)) == pytest.approx(models.rmse(plain.transform(encoded), "duration"), rel=1e-9)
 
 
+def test_forest_of_samples(spark, workdir):
+    # Made-up trips.
+    rows = spark.range(3000).selectExpr("cast(id % 9 as double) AS a", "10 + 4 * (id % 9) + (id % 7) / 7 AS duration")
+    encoded = tree_sums.step_encoder(rows, ["a"]).transform(rows)
+    fit = lambda path: tree_sums.fit_forest(encoded, ["a"], "duration", f"{workdir}/{path}", trees=4, depth=5, least=10, seed=0)
+    sums, forest = tree_sums.summed(encoded, ["a"], "duration"), fit("one")
+    drawn = [r["n"] for r in spark.read.parquet(f"{workdir}/one").groupBy("sample").sum("n").toDF("sample", "n").collect()]
+    assert len(set(drawn)) > 1 and all(2700 < n < 3300 for n in drawn)
+    assert len(forest.trees) == 4 and tree_sums.rmse(forest.transform(sums)) < 0.5
+    forest.write().save(f"{workdir}/forest")
+    again = [m.transform(sums).orderBy("label").select("prediction").collect()
+             for m in (fit("two"), RandomForestRegressionModel.load(f"{workdir}/forest"))]
+    assert again[0] == again[1]
+
+
 def test_errors_per_round_count_every_row(spark):
     # Made-up trips: the two features add up, and equal ones differ in their minutes.
     rows = spark.range(2000).selectExpr("cast(id % 7 as double) AS a", "cast(id % 13 as double) AS b", "id").selectExpr(
