@@ -130,3 +130,16 @@ def test_registry_remembers_and_scoring_loads_the_stored_model(spark, data_dir,
     with pytest.raises(LookupError):
         kept.register(given, kept.runs(), new[0][0], "no such run")
     assert kept.versions().count() == len(after)
+
+
+def test_errors_by_role_read_the_careers_once(spark):
+    from pyspark.ml.feature import SQLTransformer
+
+    model = PipelineModel(stages=[SQLTransformer(statement="SELECT *, 2D AS prediction FROM __THIS__")])
+    names = ["a", "b", "c"]
+    results = spark.createDataFrame([(n, 10_000_000 * (i + 1), 2022) for i, n in enumerate(names)], "player string, amount long, year int")
+    rows = spark.createDataFrame([(n, "Bowler" if n == "c" else "Batsman") for n in names], "player string, role string").select(
+        "player", "role", F.lit("Indian").alias("player_origin"), F.sha2("player", 256).alias("player_id"))
+    found = price_model.errors_by_role(model, rows, results)
+    assert {(r["role"], r["n"], r["mean_difference"]) for r in found.collect()} == {("Batsman", 2, 5e6), ("Bowler", 1, -1e7)}
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
