@@ -143,3 +143,10 @@ def test_errors_by_role_read_the_careers_once(spark):
     found = price_model.errors_by_role(model, rows, results)
     assert {(r["role"], r["n"], r["mean_difference"]) for r in found.collect()} == {("Batsman", 2, 5e6), ("Bowler", 1, -1e7)}
     assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+
+
+def test_fits_use_few_partitions(spark):
+    for rows, partitions in ((0, 1), (100_000, 1), (250_000, 3)):
+        data = models.packed(spark.range(rows), rows, key="id")
+        assert data.rdd.getNumPartitions() == partitions and data.count() == rows
+        data.unpersist()
