@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
 from crease.llm.exact_dedup import exact_duplicates, rice_decode, rice_encode
-from crease.llm.repeats import remove_repeats
+from crease.llm.repeats import compare_segments, remove_repeats
 from crease.llm.simhash import near_duplicates, simhash
 from crease.llm.suffix_array import suffix_order
 
@@ -79,6 +80,18 @@ def test_repeats_match_counting_all_strings(spark, crowd):
     assert {r["doc_id"]: (r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found} == expected
 
 
+def test_segments_are_sorted_in_separate_partitions(spark):
+    rows = [(anchor, bytes([copy]), 1, b"%04d" % anchor) for anchor in range(200) for copy in range(2)]
+    segments = spark.createDataFrame(rows, "anchor long, digest binary, size int, content binary")
+    found = compare_segments(segments, length=4, tasks=20).withColumn("partition", F.spark_partition_id()).collect()
+    assert len(found) == 400 and all([(r["first"], r["last"]) for r in row["runs"]] == [(0, 0)] for row in found)
+    partition = defaultdict(set)
+    for row in found:
+        partition[row["anchor"]].add(row["partition"])
+    assert all(len(p) == 1 for p in partition.values())
+    assert len(set.union(*partition.values())) == 20
+
+
 def test_simhash_follows_its_definition():
     def plain(text):
         words = text.lower().split()
