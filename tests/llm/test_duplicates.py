@@ -56,6 +56,19 @@ def test_suffix_order_matches_sorting():
             assert suffix_order(data, n).tolist() == sorted(range(n), key=lambda i: data[i:])
 
 
+def test_suffix_order_leaves_out_suffixes_that_are_not_needed():
+    rng = random.Random(6)
+    for symbols in (b"a", b"ab", b"abcdz", bytes(range(256))):
+        for n, share in ((1, 0), (1, 1), (2, 0.5), (300, 0), (300, 0.02), (300, 0.5), (300, 1)):
+            data = bytes(rng.choice(symbols) for _ in range(n))
+            wanted = np.array([rng.random() < share for _ in range(n)])
+            found = suffix_order(data, n, wanted).tolist()
+            assert found == sorted(set(found), key=lambda i: data[i:])
+            assert set(np.flatnonzero(wanted)) <= set(found)
+            # Any other one is smaller than the suffix before it, which takes its place from it.
+            assert all(wanted[i] or (i - 1 in found and data[i:] < data[i - 1:]) for i in found)
+
+
 def expected_repeats(texts, length):
     counts = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
     for t in texts:
